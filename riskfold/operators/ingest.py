@@ -31,7 +31,7 @@ RAW_ORDER_COLUMNS = (
 # Low bits of order_id that hold the 1-based line position; the high bits hold the cart id.
 LINE_BITS = 20
 
-_USER_FIELDS = (
+USER_FIELDS = (
     "firstName", "lastName", "email", "phone", "birthDate", "age", "gender", "university",
     "address", "company", "bank",
 )
@@ -73,7 +73,7 @@ def flatten_user(doc: Column) -> list[Column]:
 
 def latest_user_documents(shop_users: DataFrame) -> DataFrame:
     """One row per user id: its latest landed document plus first and last landing time."""
-    doc = F.struct(*[F.col(c) for c in _USER_FIELDS])
+    doc = F.struct(*[F.col(c) for c in USER_FIELDS])
     return (
         shop_users.where(F.col("id").isNotNull())
         .groupBy("id")
@@ -226,3 +226,26 @@ def captured_transactions(payments: DataFrame) -> DataFrame:
         .agg(F.any_value(F.struct(*cols)).alias("t"))
         .select("payment_id", *[F.col(f"t.{c}").alias(c) for c in cols])
     )
+
+
+def merge_customers(existing: DataFrame, documents: DataFrame) -> DataFrame:
+    """The raw customer table after a new landing of user documents.
+
+    Ids in the landing take its latest document unless the table already
+    holds a newer one; ``created_at`` is the earliest landing on either side
+    and ``updated_at`` the latest.  Ids outside the landing keep their rows,
+    and merging the same landing again changes nothing.
+    """
+    incoming = load_raw_customers(documents)
+    values = [c for c in RAW_CUSTOMER_COLUMNS if c not in ("customer_id", "created_at", "updated_at")]
+    old = existing.select("customer_id", F.struct(*values).alias("old_v"), F.col("created_at").alias("old_c"), F.col("updated_at").alias("old_u"))
+    new = incoming.select("customer_id", F.struct(*values).alias("new_v"), F.col("created_at").alias("new_c"), F.col("updated_at").alias("new_u"))
+    j = old.join(new, "customer_id", "full_outer")
+    take_new = F.col("new_u").isNotNull() & (F.col("old_u").isNull() | (F.col("new_u") >= F.col("old_u")))
+    v = F.when(take_new, F.col("new_v")).otherwise(F.col("old_v"))
+    return j.select(
+        "customer_id",
+        *[v[c].alias(c) for c in values],
+        F.least("old_c", "new_c").alias("created_at"),
+        F.greatest("old_u", "new_u").alias("updated_at"),
+    )

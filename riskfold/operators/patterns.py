@@ -89,9 +89,7 @@ def burst_pattern(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 def rolling_velocity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Most transactions of a customer inside any trailing 24 hours, across midnight."""
-    width = cfg.rolling_window_hours * MICROS_PER_HOUR
-    bucket = max(cfg.rolling_bucket_hours * MICROS_PER_HOUR, width)
-    counted = trailing_count(_with_micros(tx.select("customer_id", "ts")), "customer_id", "_us", width, bucket, "_n")
+    counted = rolling_counts(tx, cfg)
     return counted.groupBy("customer_id").agg(F.max("_n").alias("max_in_24h")).select(
         "customer_id",
         F.col("max_in_24h").cast("long").alias("max_in_24h"),
@@ -99,11 +97,16 @@ def rolling_velocity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     )
 
 
-def velocity_alerts(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """First time each customer reaches the rolling-velocity threshold, with the greatest count."""
+def rolling_counts(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Every transaction with ``_n``, the customer's transactions in the trailing 24 hours, and ``_us``."""
     width = cfg.rolling_window_hours * MICROS_PER_HOUR
     bucket = max(cfg.rolling_bucket_hours * MICROS_PER_HOUR, width)
-    counted = trailing_count(_with_micros(tx.select("customer_id", "ts")), "customer_id", "_us", width, bucket, "_n")
+    return trailing_count(_with_micros(tx.select("customer_id", "ts")), "customer_id", "_us", width, bucket, "_n")
+
+
+def velocity_alerts(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """First time each customer reaches the rolling-velocity threshold, with the greatest count."""
+    counted = rolling_counts(tx, cfg)
     hit = F.col("_n") >= cfg.rolling_min_transactions
     return (
         counted.groupBy("customer_id")

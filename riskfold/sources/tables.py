@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.schemas import SOURCES
@@ -36,3 +37,34 @@ def write_table(df: DataFrame, path: str) -> int:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+class VersionedTable:
+    """A table that is replaced by writing a new version beside the old one.
+
+    Versions live in ``<root>/v<n>``; ``<root>/_current`` names the live one.
+    Writing a new version while reading the old one is safe, which a merge
+    into the same table needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def version(self) -> int:
+        try:
+            return int(self.spark.read.text(f"{self.root}/_current").first().value)
+        except AnalysisException:
+            return 0
+
+    def current(self) -> DataFrame:
+        v = self.version()
+        if v == 0:
+            raise FileNotFoundError(f"no version of {self.root} written yet")
+        return self.spark.read.parquet(f"{self.root}/v{v}")
+
+    def commit(self, df: DataFrame) -> int:
+        v = self.version() + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
+        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/_current")
+        return v
