@@ -10,9 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,29 @@ class TrainedModel:
     holdout_auc: float
 
 
-def train_fraud_model(features: DataFrame, labels: DataFrame, seed: int = 42) -> TrainedModel:
-    """Fits gradient-boosted trees on the training customers and measures AUC on the held-out ones."""
+# Heavy-tailed features enter the model on a log scale.
+LOG_SCALED = ("total_spent", "total_orders", "avg_order_value", "customer_activity_score", "max_daily_transactions", "avg_daily_transactions")
+
+
+def _model_inputs() -> SQLTransformer:
+    cols = ", ".join(f"ln(1 + greatest({c}, 0)) AS m_{c}" if c in LOG_SCALED else f"{c} AS m_{c}" for c in FEATURE_COLUMNS)
+    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+
+
+def train_fraud_model(features: DataFrame, labels: DataFrame, reg: float = 0.05) -> TrainedModel:
+    """Fits a regularised logistic regression on the training customers; AUC on the held-out ones.
+
+    Fraud chargebacks are rare, so a linear model on standardised, log-scaled
+    features generalises better than a flexible one.
+    """
     data = features.join(labels, "customer_id")
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(data.where(~is_holdout(F.col("customer_id"))))
+    stages = [
+        _model_inputs(),
+        VectorAssembler(inputCols=[f"m_{c}" for c in FEATURE_COLUMNS], outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0, maxIter=100),
+    ]
+    model = Pipeline(stages=stages).fit(data.where(~is_holdout(F.col("customer_id"))))
     held = model.transform(data.where(is_holdout(F.col("customer_id"))))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
     return TrainedModel(model, tuple(FEATURE_COLUMNS), float(auc))
