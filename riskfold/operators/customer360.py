@@ -13,23 +13,18 @@ METRIC_COLUMNS = (
 )
 
 
-def order_aggregates(stg_orders: DataFrame) -> DataFrame:
-    """Per customer: carts, spend, mean line total, distinct products and categories, quantity.
-
-    The mean is over lines, not carts.  The three distinct counts are one
-    aggregate; Spark expands and combines them map-side, so a customer with a
-    very long history is still reduced before the shuffle.
-    """
-    return stg_orders.groupBy("customer_id").agg(
-        F.count_distinct("cart_id").alias("total_orders"),
-        F.sum("line_total").alias("total_spent"),
-        F.avg("line_total").alias("avg_order_value"),
-        F.count_distinct("product_id").alias("total_products"),
-        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.count_distinct("product_category").alias("unique_categories"),
+def customer_segment_sql(spent: str, orders: str) -> str:
+    return (
+        f"CASE WHEN {spent} >= 2000 AND {orders} >= 5 THEN 'premium' "
+        f"WHEN {spent} >= 500 AND {orders} >= 2 THEN 'regular' ELSE 'new' END"
     )
 
 
+def activity_score_sql(orders: str, spent: str) -> str:
+    """min(100, 4 x orders + spent / 100), computed in decimals and reported as a double."""
+    return f"CAST(least(CAST(100 AS DECIMAL(38,6)), CAST(CAST({orders} AS DECIMAL(20,0)) * 4 + {spent} / 100 AS DECIMAL(38,6))) AS DOUBLE)"
+
+
 def customer_segment(total_spent: Column, total_orders: Column) -> Column:
     return (
         F.when((total_spent >= 2000) & (total_orders >= 5), "premium")
@@ -38,53 +33,46 @@ def customer_segment(total_spent: Column, total_orders: Column) -> Column:
     )
 
 
-def _filled(c: Column) -> Column:
-    return F.when(c.isNotNull() & (c != ""), 1).otherwise(0)
-
-
-def profile_completeness(full_name, email, phone, city, country) -> Column:
-    """Share of the five contact fields that are neither NULL nor ''."""
-    filled = _filled(full_name) + _filled(email) + _filled(phone) + _filled(city) + _filled(country)
-    return filled / F.lit(5.0)
-
-
 def activity_score(total_orders: Column, total_spent: Column) -> Column:
-    """min(100, 4 x orders + spent / 100), computed in decimals and reported as a double."""
     exact = total_orders.cast("decimal(20,0)") * 4 + total_spent / 100
     return F.least(F.lit(100).cast("decimal(38,6)"), exact.cast("decimal(38,6)")).cast("double")
 
 
+def _filled(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN 1 ELSE 0 END"
+
+
 def customer_metrics(profiles: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """The Customer 360 table, one row per profile; customers without lines get zeros.
 
-    Lines of customers without a profile fall away in the left join.
+    Orders are aggregated per customer before the join.  The mean order value
+    is over lines, not carts.  The three distinct counts are one aggregate;
+    Spark expands and combines them map-side, so a customer with a very long
+    history is still reduced before the shuffle.  Lines of customers without
+    a profile fall away in the left join.
     """
-    agg = order_aggregates(stg_orders)
-    p = profiles.select("customer_id", "full_name", "email", "age", "country", "phone", "city")
-    j = p.join(agg, "customer_id", "left")
-    c = F.col
-    orders = F.coalesce(c("total_orders"), F.lit(0)).cast("long")
-    spent = F.coalesce(c("total_spent"), F.lit(0).cast("decimal(20,2)"))
-    products = F.coalesce(c("total_products"), F.lit(0)).cast("long")
-    categories = F.coalesce(c("unique_categories"), F.lit(0)).cast("long")
-    return j.select(
-        "customer_id",
-        "full_name",
-        "email",
-        "age",
-        "country",
-        orders.alias("total_orders"),
-        spent.alias("total_spent"),
-        F.coalesce(c("avg_order_value"), F.lit(0).cast("decimal(14,6)")).alias("avg_order_value"),
-        products.alias("total_products"),
-        F.coalesce(c("total_quantity"), F.lit(0)).cast("long").alias("total_quantity"),
-        categories.alias("unique_categories"),
-        F.coalesce(F.try_divide(categories.cast("double"), products.cast("double")), F.lit(0.0)).alias(
-            "product_diversity_score"
-        ),
-        customer_segment(spent, orders).alias("customer_segment"),
-        profile_completeness(c("full_name"), c("email"), c("phone"), c("city"), c("country")).alias(
-            "profile_completeness"
-        ),
-        activity_score(orders, spent).alias("customer_activity_score"),
+    completeness = " + ".join(_filled(c) for c in ("p.full_name", "p.email", "p.phone", "p.city", "p.country"))
+    return profiles.sparkSession.sql(
+        f"""SELECT customer_id, full_name, email, age, country, total_orders, total_spent, avg_order_value,
+          total_products, total_quantity, unique_categories,
+          coalesce(try_divide(CAST(unique_categories AS DOUBLE), CAST(total_products AS DOUBLE)), 0D) AS product_diversity_score,
+          {customer_segment_sql("total_spent", "total_orders")} AS customer_segment,
+          completeness AS profile_completeness,
+          {activity_score_sql("total_orders", "total_spent")} AS customer_activity_score
+        FROM (
+          SELECT p.customer_id, p.full_name, p.email, p.age, p.country,
+            CAST(coalesce(a.total_orders, 0) AS BIGINT) AS total_orders,
+            coalesce(a.total_spent, CAST(0 AS DECIMAL(20,2))) AS total_spent,
+            coalesce(a.avg_order_value, CAST(0 AS DECIMAL(14,6))) AS avg_order_value,
+            CAST(coalesce(a.total_products, 0) AS BIGINT) AS total_products,
+            CAST(coalesce(a.total_quantity, 0) AS BIGINT) AS total_quantity,
+            CAST(coalesce(a.unique_categories, 0) AS BIGINT) AS unique_categories,
+            ({completeness}) / 5.0D AS completeness
+          FROM {{profiles}} p LEFT JOIN (
+            SELECT customer_id, count(DISTINCT cart_id) AS total_orders, sum(line_total) AS total_spent,
+              avg(line_total) AS avg_order_value, count(DISTINCT product_id) AS total_products,
+              sum(CAST(quantity AS BIGINT)) AS total_quantity, count(DISTINCT product_category) AS unique_categories
+            FROM {{orders}} GROUP BY customer_id) a ON a.customer_id = p.customer_id)""",
+        profiles=profiles,
+        orders=stg_orders,
     )

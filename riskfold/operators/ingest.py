@@ -8,12 +8,9 @@ in one task before the shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.text import blank_if_null
 
 RAW_CUSTOMER_COLUMNS = (
     "customer_id", "first_name", "last_name", "email", "phone", "birth_date", "age", "gender",
@@ -37,79 +34,86 @@ USER_FIELDS = (
 )
 
 
-def _text(c: Column) -> Column:
-    return blank_if_null(c)
-
-
-def flatten_user(doc: Column) -> list[Column]:
-    """The 20 document fields of a raw customer, from a user-document struct.
-
-    NULL text and NULL structs become '', a NULL age 0; the card keeps its last
-    four characters and the IBAN its first two.  Text is otherwise kept as landed.
+def _text_sql(e: str) -> str:
+    return f"coalesce({e}, '')"
+
+
+# Raw customer columns as SQL over a user document's fields.  NULL text and NULL
+# structs become '', a NULL age 0; the card keeps its last four characters and
+# the IBAN its first two.  Text is otherwise kept as landed.
+_RAW_CUSTOMER_FIELDS = {
+    "first_name": _text_sql("firstName"),
+    "last_name": _text_sql("lastName"),
+    "email": _text_sql("email"),
+    "phone": _text_sql("phone"),
+    "birth_date": _text_sql("birthDate"),
+    "age": "coalesce(age, 0)",
+    "gender": _text_sql("gender"),
+    "city": _text_sql("address.city"),
+    "state": _text_sql("address.state"),
+    "country": _text_sql("address.country"),
+    "postal_code": _text_sql("address.postalCode"),
+    "full_address": _text_sql("address.address"),
+    "company_name": _text_sql("company.name"),
+    "job_title": _text_sql("company.title"),
+    "department": _text_sql("company.department"),
+    "university": _text_sql("university"),
+    "card_type": _text_sql("bank.cardType"),
+    "card_last_4": _text_sql("right(bank.cardNumber, 4)"),
+    "iban_country": _text_sql("left(bank.iban, 2)"),
+}
+
+
+def _spark(df: DataFrame):
+    return df.sparkSession
+
+
+def _latest_users_sql() -> str:
+    """Per user id, each field's value at the greatest landing time.
+
+    Rows that tie on (id, landing time) are copies, so the fields all come
+    from one document, and Catalyst prunes the fields a consumer never reads.
     """
-    address, company, bank = doc["address"], doc["company"], doc["bank"]
-    return [
-        _text(doc["firstName"]).alias("first_name"),
-        _text(doc["lastName"]).alias("last_name"),
-        _text(doc["email"]).alias("email"),
-        _text(doc["phone"]).alias("phone"),
-        _text(doc["birthDate"]).alias("birth_date"),
-        F.coalesce(doc["age"], F.lit(0)).alias("age"),
-        _text(doc["gender"]).alias("gender"),
-        _text(address["city"]).alias("city"),
-        _text(address["state"]).alias("state"),
-        _text(address["country"]).alias("country"),
-        _text(address["postalCode"]).alias("postal_code"),
-        _text(address["address"]).alias("full_address"),
-        _text(company["name"]).alias("company_name"),
-        _text(company["title"]).alias("job_title"),
-        _text(company["department"]).alias("department"),
-        _text(doc["university"]).alias("university"),
-        _text(bank["cardType"]).alias("card_type"),
-        _text(F.right(bank["cardNumber"], F.lit(4))).alias("card_last_4"),
-        _text(F.left(bank["iban"], F.lit(2))).alias("iban_country"),
-    ]
+    fields = ", ".join(f"max_by({c}, extracted_at) AS {c}" for c in USER_FIELDS)
+    return (
+        f"SELECT id, {fields}, min(extracted_at) AS created_at, max(extracted_at) AS updated_at "
+        "FROM {users} WHERE id IS NOT NULL GROUP BY id"
+    )
 
 
 def latest_user_documents(shop_users: DataFrame) -> DataFrame:
     """One row per user id: its latest landed document plus first and last landing time."""
-    doc = F.struct(*[F.col(c) for c in USER_FIELDS])
-    return (
-        shop_users.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.max_by(doc, "extracted_at").alias("doc"),
-            F.min("extracted_at").alias("created_at"),
-            F.max("extracted_at").alias("updated_at"),
-        )
-    )
+    latest = _spark(shop_users).sql(_latest_users_sql(), users=shop_users)
+    return latest.select("id", F.struct(*USER_FIELDS).alias("doc"), "created_at", "updated_at")
 
 
 def load_raw_customers(shop_users: DataFrame) -> DataFrame:
     """The raw customer table: one row per user id, from its latest landing."""
-    latest = latest_user_documents(shop_users)
-    return latest.select(
-        F.col("id").alias("customer_id"), *flatten_user(F.col("doc")), "created_at", "updated_at"
+    cols = ", ".join(f"{e} AS {n}" for n, e in _RAW_CUSTOMER_FIELDS.items())
+    return _spark(shop_users).sql(
+        f"SELECT id AS customer_id, {cols}, created_at, updated_at FROM ({_latest_users_sql()})", users=shop_users
     )
 
 
 def latest_carts(carts: DataFrame) -> DataFrame:
-    """One row per cart id from its latest landing: buyer, products and landing time."""
-    return (
-        carts.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max_by(F.struct("userId", "products", "extracted_at"), "extracted_at").alias("c"))
-        .select(
-            F.col("id").alias("cart_id"),
-            F.col("c.userId").alias("user_id"),
-            F.col("c.products").alias("products"),
-            F.col("c.extracted_at").alias("created_at"),
-        )
+    """One row per cart id from its latest landing: buyer, products and landing time.
+
+    As for users, rows tied on (id, landing time) are copies, so per-field
+    ``max_by`` values come from one landing.
+    """
+    return _spark(carts).sql(
+        "SELECT id AS cart_id, max_by(userId, extracted_at) AS user_id, max_by(products, extracted_at) AS products, "
+        "max(extracted_at) AS created_at FROM {carts} WHERE id IS NOT NULL GROUP BY id",
+        carts=carts,
     )
 
 
-def line_total(price: Column, quantity: Column, discount_pct: Column) -> Column:
+def line_total_sql(price: str, quantity: str, discount_pct: str) -> str:
     """price x quantity x (1 - discount/100) in exact decimals, rounded half up to cents."""
+    return f"CAST(round({price} * {quantity} * (100 - {discount_pct}) / 100, 2) AS DECIMAL(10,2))"
+
+
+def line_total(price: Column, quantity: Column, discount_pct: Column) -> Column:
     exact = price * quantity * (F.lit(100) - discount_pct) / F.lit(100)
     return F.round(exact, 2).cast("decimal(10,2)")
 
@@ -120,35 +124,30 @@ def explode_cart_lines(carts: DataFrame, *carry: str) -> DataFrame:
     Expects ``cart_id``, ``user_id``, ``products`` and ``created_at`` plus the
     ``carry`` columns.  Empty and NULL product lists give no lines.
     """
-    exploded = carts.select(
-        "cart_id", "user_id", "created_at", *carry, F.posexplode("products").alias("pos", "p")
-    )
-    price = F.coalesce(F.col("p.price"), F.lit(0).cast("decimal(10,2)"))
-    quantity = F.coalesce(F.col("p.quantity"), F.lit(1))
-    discount = F.coalesce(F.col("p.discountPercentage"), F.lit(0).cast("decimal(5,2)"))
-    return exploded.select(
-        (F.shiftleft(F.col("cart_id"), LINE_BITS) + F.col("pos") + 1).alias("order_id"),
-        "cart_id",
-        (F.col("pos") + 1).cast("int").alias("line_number"),
-        F.col("user_id").alias("customer_id"),
-        F.col("p.id").alias("product_id"),
-        _text(F.col("p.title")).alias("product_name"),
-        _text(F.col("p.category")).alias("product_category"),
-        quantity.alias("quantity"),
-        price.alias("price"),
-        discount.alias("discount_percentage"),
-        line_total(price, quantity, discount).alias("line_total"),
-        *carry,
-        "created_at",
+    extra = "".join(f", {c}" for c in carry)
+    price = "coalesce(p.price, CAST(0 AS DECIMAL(10,2)))"
+    quantity = "coalesce(p.quantity, 1)"
+    discount = "coalesce(p.discountPercentage, CAST(0 AS DECIMAL(5,2)))"
+    return _spark(carts).sql(
+        f"""SELECT shiftleft(cart_id, {LINE_BITS}) + pos + 1 AS order_id, cart_id, CAST(pos + 1 AS INT) AS line_number,
+          user_id AS customer_id, p.id AS product_id, coalesce(p.title, '') AS product_name,
+          coalesce(p.category, '') AS product_category, {quantity} AS quantity, {price} AS price,
+          {discount} AS discount_percentage, {line_total_sql(price, quantity, discount)} AS line_total{extra}, created_at
+        FROM {{carts}} LATERAL VIEW posexplode(products) AS pos, p""",
+        carts=carts,
     )
 
 
 def customer_regions(raw_customers: DataFrame, country_regions: DataFrame) -> DataFrame:
-    """Sales region of every raw customer: an exact, case-sensitive country match, else OTHER."""
-    # The lookup is a fixed list of countries; the planner broadcasts it from its file size.
-    lookup = country_regions.select("country", "region")
-    return raw_customers.select("customer_id", "country").join(lookup, "country", "left").select(
-        "customer_id", F.coalesce("region", F.lit("OTHER")).alias("region")
+    """Sales region of every raw customer: an exact, case-sensitive country match, else OTHER.
+
+    The lookup is a fixed list of countries; the planner broadcasts it from its file size.
+    """
+    return _spark(raw_customers).sql(
+        "SELECT c.customer_id, coalesce(r.region, 'OTHER') AS region FROM {customers} c "
+        "LEFT JOIN {regions} r ON r.country = c.country",
+        customers=raw_customers,
+        regions=country_regions,
     )
 
 
@@ -158,23 +157,17 @@ def load_raw_orders(carts: DataFrame, raw_customers: DataFrame, country_regions:
     The buyer filter and the region lookup are one inner join at cart grain,
     before the explode, so the join shuffles carts rather than lines.
     """
-    regions = customer_regions(raw_customers, country_regions).withColumnRenamed("customer_id", "user_id")
-    kept = latest_carts(carts).join(regions, "user_id", "inner")
+    kept = _spark(carts).sql(
+        "SELECT k.*, g.region FROM {kept} k JOIN {regions} g ON g.customer_id = k.user_id",
+        kept=latest_carts(carts),
+        regions=customer_regions(raw_customers, country_regions),
+    )
     return explode_cart_lines(kept, "region").select(*RAW_ORDER_COLUMNS)
 
 
-@dataclass(frozen=True)
-class IngestCounts:
-    user_documents: int
-    cart_documents: int
-    customers: int
-    carts_kept: int
-    lines_before_orphans: int
-    lines_saved: int
-
-    @property
-    def orphan_lines(self) -> int:
-        return self.lines_before_orphans - self.lines_saved
+def raw_customer_exprs() -> list[str]:
+    """The raw customer columns as SQL over top-level document fields."""
+    return [f"{e} AS {n}" for n, e in _RAW_CUSTOMER_FIELDS.items()]
 
 
 def ingest_summary(shop_users: DataFrame, carts: DataFrame, raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Cleaning of raw customers and raw order lines into the staging tables."""
+"""Cleaning of raw customers and raw order lines into the staging tables.
+
+Both projections are single SQL statements, so each reaches the planner
+in one call.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskfold.functions.text import keep_phone_chars, parse_iso_date, title_case, trim_spaces
-from riskfold.operators.ingest import line_total
+from riskfold.functions.text import keep_phone_chars_sql, parse_iso_date_sql, title_case_sql
+from riskfold.operators.ingest import line_total_sql
 
 PROFILE_COLUMNS = (
     "customer_id", "full_name", "first_name", "last_name", "email", "phone", "birth_date", "age",
@@ -22,38 +25,31 @@ STG_ORDER_COLUMNS = (
 )
 
 
+def _trim(e: str) -> str:
+    """Removes leading and trailing U+0020 only; tabs and other spaces stay."""
+    return f"trim({e})"
+
+
 def stg_customer_profiles(raw_customers: DataFrame) -> DataFrame:
     """Standard profiles: trimmed and cased text, phone digits, parsed birth dates.
 
     Rows without an id or whose raw email lacks '@' are dropped.
     """
-    c = F.col
-    first = title_case(trim_spaces(c("first_name")))
-    last = title_case(trim_spaces(c("last_name")))
-    return raw_customers.where(c("customer_id").isNotNull() & c("email").contains("@")).select(
-        "customer_id",
-        F.concat(first, F.lit(" "), last).alias("full_name"),
-        first.alias("first_name"),
-        last.alias("last_name"),
-        F.lower(trim_spaces(c("email"))).alias("email"),
-        keep_phone_chars(c("phone")).alias("phone"),
-        parse_iso_date(c("birth_date")).alias("birth_date"),
-        "age",
-        F.lower(trim_spaces(c("gender"))).alias("gender"),
-        title_case(trim_spaces(c("city"))).alias("city"),
-        title_case(trim_spaces(c("state"))).alias("state"),
-        F.upper(trim_spaces(c("country"))).alias("country"),
-        trim_spaces(c("postal_code")).alias("postal_code"),
-        trim_spaces(c("full_address")).alias("full_address"),
-        trim_spaces(c("company_name")).alias("company_name"),
-        trim_spaces(c("job_title")).alias("job_title"),
-        trim_spaces(c("department")).alias("department"),
-        trim_spaces(c("university")).alias("university"),
-        F.lower(trim_spaces(c("card_type"))).alias("card_type"),
-        "card_last_4",
-        F.upper(c("iban_country")).alias("iban_country"),
-        "created_at",
-        "updated_at",
+    first = title_case_sql(_trim("first_name"))
+    last = title_case_sql(_trim("last_name"))
+    return raw_customers.sparkSession.sql(
+        f"""SELECT customer_id, concat(first_name, ' ', last_name) AS full_name, {", ".join(PROFILE_COLUMNS[2:])}
+        FROM (SELECT customer_id,
+          {first} AS first_name, {last} AS last_name,
+          lower({_trim("email")}) AS email, {keep_phone_chars_sql("phone")} AS phone,
+          {parse_iso_date_sql("birth_date")} AS birth_date, age, lower({_trim("gender")}) AS gender,
+          {title_case_sql(_trim("city"))} AS city, {title_case_sql(_trim("state"))} AS state,
+          upper({_trim("country")}) AS country, {_trim("postal_code")} AS postal_code,
+          {_trim("full_address")} AS full_address, {_trim("company_name")} AS company_name,
+          {_trim("job_title")} AS job_title, {_trim("department")} AS department, {_trim("university")} AS university,
+          lower({_trim("card_type")}) AS card_type, card_last_4, upper(iban_country) AS iban_country, created_at, updated_at
+        FROM {{customers}} WHERE customer_id IS NOT NULL AND contains(email, '@'))""",
+        customers=raw_customers,
     )
 
 
@@ -63,20 +59,10 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     ``calculated_line_total`` recomputes the line total from the cleaned parts;
     ``region`` is dropped.
     """
-    c = F.col
-    kept = raw_orders.where(c("customer_id").isNotNull() & (c("quantity") > 0) & (c("price") > 0))
-    return kept.select(
-        "order_id",
-        "cart_id",
-        "line_number",
-        "customer_id",
-        "product_id",
-        trim_spaces(c("product_name")).alias("product_name"),
-        F.lower(trim_spaces(c("product_category"))).alias("product_category"),
-        "quantity",
-        "price",
-        "discount_percentage",
-        "line_total",
-        line_total(c("price"), c("quantity"), c("discount_percentage")).alias("calculated_line_total"),
-        "created_at",
+    return raw_orders.sparkSession.sql(
+        f"""SELECT order_id, cart_id, line_number, customer_id, product_id, trim(product_name) AS product_name,
+          lower(trim(product_category)) AS product_category, quantity, price, discount_percentage, line_total,
+          {line_total_sql("price", "quantity", "discount_percentage")} AS calculated_line_total, created_at
+        FROM {{orders}} WHERE customer_id IS NOT NULL AND quantity > 0 AND price > 0""",
+        orders=raw_orders,
     )

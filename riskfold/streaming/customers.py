@@ -11,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators.ingest import USER_FIELDS, flatten_user
+from riskfold.operators.ingest import USER_FIELDS, raw_customer_exprs
 from riskfold.streaming.common import current_rows, run_to_end, write_batch
 
 
 def upsert_customers(stream: DataFrame, table: str, checkpoint: str) -> None:
-    doc = F.struct(*[F.col(c) for c in USER_FIELDS])
     latest = (
         stream.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
-            F.max_by(doc, "extracted_at").alias("doc"),
+            *[F.max_by(c, "extracted_at").alias(c) for c in USER_FIELDS],
             F.min("extracted_at").alias("created_at"),
             F.max("extracted_at").alias("updated_at"),
         )
-        .select(F.col("id").alias("customer_id"), *flatten_user(F.col("doc")), "created_at", "updated_at")
+        .selectExpr("id AS customer_id", *raw_customer_exprs(), "created_at", "updated_at")
     )
     writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, table, bid))
     run_to_end(writer, checkpoint)

@@ -40,12 +40,12 @@ def test_mask_name_and_address(spark):
 
 
 def test_title_case(spark):
-    got = apply(spark, text.title_case, ["mary-JANE", "o'neil", "ÉLODIE d'arc", "x2b", ""])
+    got = apply(spark, lambda c: text.title_case("v"), ["mary-JANE", "o'neil", "ÉLODIE d'arc", "x2b", ""])
     assert got == ["Mary-Jane", "O'Neil", "Élodie D'Arc", "X2b", ""]
 
 
 def test_parse_iso_date(spark):
-    got = apply(spark, text.parse_iso_date, ["1996-05-30", "1996-5-30", "2020-13-45", "2021-02-29", "0000-01-01", "1996-05-30\n"])
+    got = apply(spark, lambda c: text.parse_iso_date("v"), ["1996-05-30", "1996-5-30", "2020-13-45", "2021-02-29", "0000-01-01", "1996-05-30\n"])
     assert got == [date(1996, 5, 30), None, None, None, None, None]
 
 
