@@ -17,15 +17,6 @@ SEGMENTATION_COLUMNS = (
 )
 
 
-def value_tier(spent: F.Column) -> F.Column:
-    return (
-        F.when(spent >= 10000, "VIP")
-        .when(spent >= 5000, "High Value")
-        .when(spent >= 1000, "Medium Value")
-        .otherwise("Standard")
-    )
-
-
 def frequency_monetary_quintiles(metrics: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Quintiles of all customers by orders and by spend, both descending (1 is best).
 
@@ -42,81 +33,65 @@ def frequency_monetary_quintiles(metrics: DataFrame, cfg: RiskConfig = DEFAULT)
 
 def customer_segmentation(metrics: DataFrame, scores: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Every customer with value tier, risk, quintiles and flags; unscored customers are low risk."""
-    quintiles = frequency_monetary_quintiles(metrics, cfg)
-    s = scores.select("customer_id", "risk_level", F.col("composite_risk_score").alias("fraud_risk_score"))
-    j = metrics.join(s, "customer_id", "left").join(quintiles, "customer_id", "left")
-    level = F.coalesce("risk_level", F.lit("low"))
-    spent = F.col("total_spent")
-    return j.select(
-        "customer_id", "full_name", "email", "age", "country", "total_orders", "total_spent",
-        "avg_order_value", "product_diversity_score", "customer_segment", "customer_activity_score",
-        "profile_completeness",
-        level.alias("risk_level"),
-        F.coalesce("fraud_risk_score", F.lit(0).cast("decimal(3,2)")).alias("fraud_risk_score"),
-        value_tier(spent).alias("value_tier"),
-        "frequency_score",
-        "monetary_score",
-        F.when(spent > 5000, 1).otherwise(0).alias("is_high_value"),
-        F.when(F.col("total_orders") >= 10, 1).otherwise(0).alias("is_frequent_buyer"),
-        F.when(level.isin("high", "critical"), 1).otherwise(0).alias("is_high_risk"),
+    return metrics.sparkSession.sql(
+        f"""SELECT m.customer_id, m.full_name, m.email, m.age, m.country, m.total_orders, m.total_spent,
+          m.avg_order_value, m.product_diversity_score, m.customer_segment, m.customer_activity_score,
+          m.profile_completeness, coalesce(s.risk_level, 'low') AS risk_level,
+          coalesce(s.composite_risk_score, CAST(0 AS DECIMAL(3,2))) AS fraud_risk_score,
+          {_value_tier_sql("m.total_spent")} AS value_tier, q.frequency_score, q.monetary_score,
+          CASE WHEN m.total_spent > 5000 THEN 1 ELSE 0 END AS is_high_value,
+          CASE WHEN m.total_orders >= 10 THEN 1 ELSE 0 END AS is_frequent_buyer,
+          CASE WHEN s.risk_level IN ('high', 'critical') THEN 1 ELSE 0 END AS is_high_risk
+        FROM {{metrics}} m
+        LEFT JOIN {{scores}} s ON s.customer_id = m.customer_id
+        LEFT JOIN {{quintiles}} q ON q.customer_id = m.customer_id""",
+        metrics=metrics,
+        scores=scores,
+        quintiles=frequency_monetary_quintiles(metrics, cfg),
+    )
+
+
+def _value_tier_sql(spent: str) -> str:
+    return (
+        f"CASE WHEN {spent} >= 10000 THEN 'VIP' WHEN {spent} >= 5000 THEN 'High Value' "
+        f"WHEN {spent} >= 1000 THEN 'Medium Value' ELSE 'Standard' END"
     )
 
 
 def fraud_analytics(metrics: DataFrame, scores: DataFrame) -> DataFrame:
     """Scored customers with the action to take, investigation priority and primary risk factor."""
-    j = metrics.select("customer_id", "full_name", "email", "customer_segment", "total_spent", "total_orders").join(
-        scores.select(
-            "customer_id", "composite_risk_score", "risk_level", "velocity_risk", "geographic_risk",
-            "behavioral_risk", "profile_risk", "amount_risk", "temporal_risk", "analyzed_at",
-        ),
-        "customer_id",
-    )
-    level, spent = F.col("risk_level"), F.col("total_spent")
-    action = (
-        F.when(level == "critical", "BLOCK_IMMEDIATELY")
-        .when(level == "high", "MANUAL_REVIEW")
-        .when(level == "medium", "ENHANCED_MONITORING")
-        .otherwise("STANDARD")
-    )
-    priority = (
-        F.when((level == "critical") & (spent > 5000), 1)
-        .when(level == "critical", 2)
-        .when((level == "high") & (spent > 2000), 3)
-        .when(level == "high", 4)
-        .otherwise(5)
-    )
-    factor = (
-        F.when(F.col("velocity_risk") > 0.7, "Velocity")
-        .when(F.col("geographic_risk") > 0.7, "Geographic")
-        .when(F.col("behavioral_risk") > 0.7, "Behavioral")
-        .when(F.col("amount_risk") > 0.7, "Amount")
-        .otherwise("Multiple Factors")
-    )
-    return j.select(
-        "customer_id", "full_name", "email", "customer_segment", "total_spent", "total_orders",
-        "composite_risk_score", "risk_level", "velocity_risk", "geographic_risk", "behavioral_risk",
-        "profile_risk", "amount_risk", "temporal_risk",
-        action.alias("action_required"),
-        priority.cast("int").alias("investigation_priority"),
-        factor.alias("primary_risk_factor"),
-        "analyzed_at",
+    return metrics.sparkSession.sql(
+        """SELECT m.customer_id, m.full_name, m.email, m.customer_segment, m.total_spent, m.total_orders,
+          s.composite_risk_score, s.risk_level, s.velocity_risk, s.geographic_risk, s.behavioral_risk,
+          s.profile_risk, s.amount_risk, s.temporal_risk,
+          CASE s.risk_level WHEN 'critical' THEN 'BLOCK_IMMEDIATELY' WHEN 'high' THEN 'MANUAL_REVIEW'
+               WHEN 'medium' THEN 'ENHANCED_MONITORING' ELSE 'STANDARD' END AS action_required,
+          CAST(CASE WHEN s.risk_level = 'critical' AND m.total_spent > 5000 THEN 1
+                    WHEN s.risk_level = 'critical' THEN 2
+                    WHEN s.risk_level = 'high' AND m.total_spent > 2000 THEN 3
+                    WHEN s.risk_level = 'high' THEN 4 ELSE 5 END AS INT) AS investigation_priority,
+          CASE WHEN s.velocity_risk > 0.7 THEN 'Velocity' WHEN s.geographic_risk > 0.7 THEN 'Geographic'
+               WHEN s.behavioral_risk > 0.7 THEN 'Behavioral' WHEN s.amount_risk > 0.7 THEN 'Amount'
+               ELSE 'Multiple Factors' END AS primary_risk_factor,
+          s.analyzed_at
+        FROM {metrics} m JOIN {scores} s ON s.customer_id = m.customer_id""",
+        metrics=metrics,
+        scores=scores,
     )
 
 
 def high_value_customers(metrics: DataFrame, scores: DataFrame) -> DataFrame:
     """Customers who spent at least 2000, with tier and retention status."""
-    j = metrics.where(F.col("total_spent") >= 2000).join(
-        scores.select("customer_id", "risk_level"), "customer_id", "left"
-    )
-    spent, orders, level = F.col("total_spent"), F.col("total_orders"), F.col("risk_level")
-    tier = F.when(spent >= 10000, "Tier 1 - VIP").when(spent >= 5000, "Tier 2 - Premium").otherwise("Tier 3 - Gold")
-    status = (
-        F.when(level.isin("high", "critical"), "High Fraud Risk")
-        .when(orders == 1, "New Customer - Retention Risk")
-        .when(orders < 3, "Low Engagement")
-        .otherwise("Stable")
-    )
-    return j.select(
-        "customer_id", "full_name", "email", "country", "total_orders", "total_spent", "avg_order_value",
-        "customer_segment", "risk_level", tier.alias("customer_tier"), status.alias("retention_status"),
+    return metrics.sparkSession.sql(
+        """SELECT m.customer_id, m.full_name, m.email, m.country, m.total_orders, m.total_spent, m.avg_order_value,
+          m.customer_segment, s.risk_level,
+          CASE WHEN m.total_spent >= 10000 THEN 'Tier 1 - VIP' WHEN m.total_spent >= 5000 THEN 'Tier 2 - Premium'
+               ELSE 'Tier 3 - Gold' END AS customer_tier,
+          CASE WHEN s.risk_level IN ('high', 'critical') THEN 'High Fraud Risk'
+               WHEN m.total_orders = 1 THEN 'New Customer - Retention Risk'
+               WHEN m.total_orders < 3 THEN 'Low Engagement' ELSE 'Stable' END AS retention_status
+        FROM {metrics} m LEFT JOIN {scores} s ON s.customer_id = m.customer_id
+        WHERE m.total_spent >= 2000""",
+        metrics=metrics,
+        scores=scores,
     )

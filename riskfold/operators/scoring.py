@@ -73,21 +73,16 @@ def risk_signals(metrics: DataFrame, velocity: DataFrame, burst: DataFrame, trav
     Every input is at most one row per customer, so the joins neither skew nor
     multiply rows.  Missing signal rows mean the signal is absent.
     """
-    travelled = travel.select("customer_id").distinct().withColumn("impossible_travel", F.lit(True))
-    j = (
-        metrics.join(velocity.select("customer_id", "max_daily", "avg_daily"), "customer_id", "left")
-        .join(burst.select("customer_id", "burst"), "customer_id", "left")
-        .join(travelled, "customer_id", "left")
-        .join(off_hours.select("customer_id", F.col("txn_count").alias("txns"), "off_hours"), "customer_id", "left")
-    )
-    return j.select(
-        *metrics.columns,
-        F.coalesce("max_daily", F.lit(0)).cast("long").alias("max_daily"),
-        F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily"),
-        F.coalesce("burst", F.lit(False)).alias("burst"),
-        F.coalesce("impossible_travel", F.lit(False)).alias("impossible_travel"),
-        F.coalesce("txns", F.lit(0)).cast("long").alias("txns"),
-        F.coalesce("off_hours", F.lit(False)).alias("off_hours"),
+    return metrics.sparkSession.sql(
+        """SELECT m.*, CAST(coalesce(v.max_daily, 0) AS BIGINT) AS max_daily, coalesce(v.avg_daily, 0D) AS avg_daily,
+          coalesce(b.burst, false) AS burst, t.customer_id IS NOT NULL AS impossible_travel,
+          CAST(coalesce(o.txn_count, 0) AS BIGINT) AS txns, coalesce(o.off_hours, false) AS off_hours
+        FROM {metrics} m
+        LEFT JOIN {velocity} v ON v.customer_id = m.customer_id
+        LEFT JOIN {burst} b ON b.customer_id = m.customer_id
+        LEFT JOIN (SELECT DISTINCT customer_id FROM {travel}) t ON t.customer_id = m.customer_id
+        LEFT JOIN {off_hours} o ON o.customer_id = m.customer_id""",
+        metrics=metrics, velocity=velocity, burst=burst, travel=travel, off_hours=off_hours,
     )
 
 
