@@ -16,13 +16,17 @@ def ntz_literal(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")
 
 
-_EPOCH = datetime(1970, 1, 1)
-
-
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock (TIMESTAMP_NTZ) value."""
-    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), ts)
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (TIMESTAMP_NTZ) value.
+
+    Built from the date and time-of-day fields, which a wall-clock value has
+    in every session time zone, so no daylight-saving offset creeps in.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long") * MICROS_PER_DAY
+    clock = F.hour(ts).cast("long") * MICROS_PER_HOUR + F.minute(ts).cast("long") * MICROS_PER_MINUTE
+    seconds = (F.date_part(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
+    return day + clock + seconds
 
 
 def epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", ntz_literal(_EPOCH), ts)
+    return F.floor(epoch_micros(ts) / MICROS_PER_SECOND)

@@ -206,19 +206,16 @@ def captured_transactions(payments: DataFrame) -> DataFrame:
     """The transaction history the detectors read: captured payments, each payment id once.
 
     Copies of a payment id are identical, so one per id is kept by a grouped
-    aggregate that combines map-side.
+    aggregate with one ``first`` per column: it combines map-side, and the
+    columns a detector does not read are pruned from the scan.
     """
+    cols = ("customer_id", "cart_id", "ts", "amount", "lat", "lon")
     captured = payments.where(
         (F.lower(F.trim(F.col("status"))) == "captured")
         & F.col("customer_id").isNotNull()
         & F.col("ts").isNotNull()
     )
-    cols = ("customer_id", "cart_id", "ts", "amount", "lat", "lon")
-    return (
-        captured.groupBy("payment_id")
-        .agg(F.any_value(F.struct(*cols)).alias("t"))
-        .select("payment_id", *[F.col(f"t.{c}").alias(c) for c in cols])
-    )
+    return captured.groupBy("payment_id").agg(*[F.first(c).alias(c) for c in cols])
 
 
 def merge_customers(existing: DataFrame, documents: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def frequency_monetary_quintiles(metrics: DataFrame, cfg: RiskConfig = DEFAULT)
     """Quintiles of all customers by orders and by spend, both descending (1 is best).
 
     Ties break by ``customer_id`` ascending.  Computed with exact distributed
-    ranks, never a single-partition window.
+    ranks, never a single-partition window.  The ranking reads its input
+    several times, so the three columns it needs are checkpointed first.
     """
     base = cut_lineage(metrics.select("customer_id", "total_orders", "total_spent"))
     freq, n = global_rank(base, [("total_orders", False), ("customer_id", True)], "_freq_rank", cfg.rank_bucket_rows)

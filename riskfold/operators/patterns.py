@@ -61,17 +61,27 @@ def daily_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"))
 
 
-def daily_velocity(customers: DataFrame, tx: DataFrame) -> DataFrame:
-    """Busiest day and mean per active day, for every customer (zeros without transactions)."""
+def velocity_per_customer(tx: DataFrame) -> DataFrame:
+    """Active days, busiest day and mean per active day, for customers with transactions."""
     per_customer = daily_counts(tx).groupBy("customer_id").agg(
         F.count("*").alias("active_days"), F.max("n").alias("max_daily"), F.sum("n").alias("txns")
     )
-    j = customers.select("customer_id").join(per_customer, "customer_id", "left")
+    return per_customer.select(
+        "customer_id",
+        F.col("active_days").cast("long"),
+        F.col("max_daily").cast("long"),
+        (F.col("txns") / F.col("active_days")).cast("double").alias("avg_daily"),
+    )
+
+
+def daily_velocity(customers: DataFrame, tx: DataFrame) -> DataFrame:
+    """Busiest day and mean per active day, for every customer (zeros without transactions)."""
+    j = customers.select("customer_id").join(velocity_per_customer(tx), "customer_id", "left")
     return j.select(
         "customer_id",
         F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"),
         F.coalesce("max_daily", F.lit(0)).cast("long").alias("max_daily"),
-        F.coalesce(F.col("txns") / F.col("active_days"), F.lit(0.0)).cast("double").alias("avg_daily"),
+        F.coalesce("avg_daily", F.lit(0.0)).alias("avg_daily"),
     )
 
 

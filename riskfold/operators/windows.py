@@ -27,17 +27,22 @@ def trailing_count(df: DataFrame, key: str, micros: str, width_us: int, bucket_u
     """Adds ``out``: the rows of the same ``key`` with time in ``(t - width, t]``, the row included.
 
     ``micros`` is an integral time column; rows with equal times all count.
-    ``bucket_us`` must be at least ``width_us``.
+    ``bucket_us`` must be at least ``width_us``.  Each row lands in its own
+    bucket and, when it lies within ``width`` of the bucket's end, also in the
+    next one as a context row, in one pass over the input.
     """
     if bucket_us < width_us:
         raise ValueError("bucket width must cover the trailing frame")
     t = F.col(micros)
     b = F.floor(t / F.lit(bucket_us)).cast("long")
-    own = df.withColumn(_BUCKET, b).withColumn(_CTX, F.lit(False))
     near_end = t > (b + 1) * F.lit(bucket_us) - F.lit(width_us)
-    ctx = df.where(near_end).withColumn(_BUCKET, b + 1).withColumn(_CTX, F.lit(True))
+    placements = F.array(
+        F.struct(b.alias(_BUCKET), F.lit(False).alias(_CTX)),
+        F.when(near_end, F.struct((b + 1).alias(_BUCKET), F.lit(True).alias(_CTX))),
+    )
+    placed = df.select("*", F.inline(F.array_compact(placements)))
     w = Window.partitionBy(key, _BUCKET).orderBy(t).rangeBetween(-(width_us - 1), 0)
-    counted = own.unionByName(ctx).withColumn(out, F.count(F.lit(1)).over(w))
+    counted = placed.withColumn(out, F.count(F.lit(1)).over(w))
     return counted.where(~F.col(_CTX)).drop(_BUCKET, _CTX)
 
 

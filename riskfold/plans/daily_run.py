@@ -105,7 +105,7 @@ class DailyRun:
         tx = ingest.captured_transactions(self.src.payments)
         signals = scoring.risk_signals(
             metrics,
-            patterns.daily_velocity(metrics, tx),
+            patterns.velocity_per_customer(tx),
             patterns.burst_pattern(tx, self.cfg),
             patterns.impossible_travel(tx, self.cfg),
             patterns.off_hours_activity(tx, self.cfg),

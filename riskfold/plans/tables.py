@@ -1,8 +1,8 @@
 """The pipeline's tables as lazy DataFrames over one folder of landed sources.
 
 Each property is built once per instance and shares its subplans with the
-others, so a query over, say, the segmentation mart and the fraud mart
-plans the metrics once and Spark reuses the common exchanges.
+others, so one query plans each table once.  The daily run, which needs
+them all, publishes each table and reads it back instead.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ class RiskTables:
     # Scoring
     @cached_property
     def scored(self) -> DataFrame:
-        signals = scoring.risk_signals(self.metrics, self.daily_velocity, self.burst, self.travel, self.off_hours)
+        velocity = patterns.velocity_per_customer(self.transactions)
+        signals = scoring.risk_signals(self.metrics, velocity, self.burst, self.travel, self.off_hours)
         return scoring.score_signals(signals, self.cfg)
 
     @cached_property

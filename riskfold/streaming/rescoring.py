@@ -25,7 +25,7 @@ _TX_COLUMNS = ("payment_id", "customer_id", "cart_id", "ts", "amount", "lat", "l
 def _score(metrics: DataFrame, tx: DataFrame, cfg: RiskConfig) -> DataFrame:
     signals = scoring.risk_signals(
         metrics,
-        patterns.daily_velocity(metrics, tx),
+        patterns.velocity_per_customer(tx),
         patterns.burst_pattern(tx, cfg),
         patterns.impossible_travel(tx, cfg),
         patterns.off_hours_activity(tx, cfg),
