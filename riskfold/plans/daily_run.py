@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import contracts, customer360, ingest, marts, patterns, quality, scoring, staging
+from riskfold.operators.masking import MaskingPolicy, mask_customers
 from riskfold.session import new_location
 from riskfold.sources.tables import Sources, read_table, write_table
 
@@ -33,10 +34,18 @@ class RunInterrupted(RuntimeError):
 class DailyRun:
     """One run of the daily job at one run location."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, location: str, cfg: RiskConfig = DEFAULT, gate: str = "enforce"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        location: str,
+        cfg: RiskConfig = DEFAULT,
+        gate: str = "enforce",
+        masking: MaskingPolicy = MaskingPolicy(),
+    ):
         if gate not in ("enforce", "report"):
             raise ValueError("gate must be 'enforce' or 'report'")
-        self.spark, self.cfg, self.gate = spark, cfg, gate
+        self.spark, self.cfg, self.gate, self.masking = spark, cfg, gate, masking
         self.src = Sources(spark, source_dir)
         self.location = location.rstrip("/")
 
@@ -70,7 +79,8 @@ class DailyRun:
         users = self.src.shop_users
         if users.isEmpty():
             raise ValueError("no user documents landed; the run stops")
-        return "done", self._publish({"raw_customers": ingest.load_raw_customers(users)}), {}
+        customers = mask_customers(ingest.load_raw_customers(users), self.masking)
+        return "done", self._publish({"raw_customers": customers}), {}
 
     def _ingest_orders(self):
         carts = self.src.carts
@@ -129,6 +139,18 @@ class DailyRun:
         failed = {r["check_name"]: r["failures"] for r in results if not r["passed"]}
         return ("failed" if failed else "done"), None, {"checks": len(results), "failed": failed}
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Makes every table published so far readable by name from ``spark.sql``."""
+        names = []
+        for name in ("raw_customers", "raw_orders", "stg_customer_profiles", "stg_orders", "stg_customer_metrics",
+                     "fraud_scores", "customer_segmentation", "fraud_analytics", "high_value_customers"):
+            try:
+                self.table(name).createOrReplaceTempView(prefix + name)
+            except AnalysisException:
+                continue
+            names.append(prefix + name)
+        return names
+
     def published_tables(self) -> dict[str, DataFrame]:
         names = {c.table for c in contracts.CONTRACT} | {c.parent for c in contracts.CONTRACT if c.parent}
         return {n: self.table(n) for n in names}

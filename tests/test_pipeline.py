@@ -67,3 +67,17 @@ def test_contract_suite_counts_and_catches_planted_faults(spark, uninterrupted):
     assert {"assert_positive_revenue", "unique_customer_segmentation_customer_id", "accepted_values_customer_segmentation_customer_segment"} <= failed
     with pytest.raises(contracts.ContractFailed):
         contracts.enforce_contract(contracts.run_contract(tables))
+
+
+def test_views_and_masking_policy(spark, data_root, uninterrupted):
+    run, _ = uninterrupted
+    names = run.register_views("t_")
+    assert "t_customer_segmentation" in names
+    assert spark.sql("SELECT count(*) AS n FROM t_fraud_scores").first().n == run.table("fraud_scores").count()
+    from riskfold.operators.masking import MaskingPolicy
+
+    masked = DailyRun(spark, f"{data_root}/sf0.001", new_location(spark, "test-runs"), masking=MaskingPolicy(enabled=True))
+    masked._record("ingest_customers", *masked._ingest_customers())
+    table = masked.table("raw_customers")
+    assert "email_hash" in table.columns
+    assert table.where("email LIKE '%***%'").count() > 0
