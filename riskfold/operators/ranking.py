@@ -1,10 +1,11 @@
 """Exact global ranks and tiles without moving all rows to one partition.
 
 ``ntile`` over a window without ``partitionBy`` runs in a single task.  Here
-rows are cut into ordered buckets by a handful of sampled bounds, each bucket
-is ranked in its own window partition, and the rank of a row is its
-bucket's offset plus its rank inside the bucket.  Only the bounds and the
-per-bucket counts, both bounded by the bucket count, reach the driver.
+Spark's range partitioner cuts the rows into ordered buckets, the bucket of
+every row is materialised once in the checkpoint folder, each bucket is
+ranked in its own window partition, and the rank of a row is its bucket's
+offset plus its rank inside the bucket.  Only the per-bucket counts, one
+number per bucket, reach the driver.
 """
 
 from __future__ import annotations
@@ -15,73 +16,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sample rows taken per bucket when choosing bucket bounds.
-_SAMPLES_PER_BUCKET = 20
-_MAX_BUCKETS = 4096
+from riskfold.session import cut_lineage
 
+_MAX_BUCKETS = 100_000
 
-def _at_or_after(keys: Sequence[tuple[str, bool]], bound: Sequence) -> Column:
-    """True when a row sorts at or after ``bound`` under ``keys`` (name, ascending)."""
-    expr = F.lit(True)
-    for (name, asc), value in reversed(list(zip(keys, bound))):
-        c, v = F.col(name), F.lit(value)
-        strictly = (c > v) if asc else (c < v)
-        expr = strictly | ((c == v) & expr)
-    return expr
 
-
-def _sort_key(keys: Sequence[tuple[str, bool]]):
-    def key(row):
-        out = []
-        for (name, asc), v in zip(keys, row):
-            out.append(v if asc else _Desc(v))
-        return tuple(out)
-
-    return key
-
-
-class _Desc:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def global_rank(df: DataFrame, keys: Sequence[tuple[str, bool]], out: str, rows_per_bucket: int, seed: int = 17) -> tuple[DataFrame, int]:
+def global_rank(df: DataFrame, keys: Sequence[tuple[str, bool]], out: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
     """Adds ``out``, the 1-based position of each row in the total order ``keys``.
 
-    ``keys`` must order the rows totally (end with a unique column) and hold no
-    NULLs.  Returns the ranked frame and its row count.  ``df`` is read several
-    times, so pass a materialised frame.
+    ``keys`` are (column, ascending) pairs that must order the rows totally
+    (end with a unique column) and hold no NULLs.  Returns the ranked frame
+    and its row count.
     """
+    order = [F.col(k).asc() if asc else F.col(k).desc() for k, asc in keys]
     n = df.count()
     buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    names = [k for k, _ in keys]
-    if buckets > 1:
-        fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
-        sample = sorted((tuple(r) for r in df.select(*names).sample(False, fraction, seed).collect()), key=_sort_key(keys))
-        step = len(sample) / buckets
-        bounds = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
-        bounds = [b for i, b in enumerate(bounds) if i == 0 or b != bounds[i - 1]]
-    else:
-        bounds = []
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(_at_or_after(keys, b), 1).otherwise(0)
-    tagged = df.withColumn("_rank_bucket", bucket)
+    if buckets == 1:
+        # At most rows_per_bucket rows: one window partition holds them all.
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long")), n
+    tagged = cut_lineage(df.repartitionByRange(buckets, *order).withColumn("_rank_bucket", F.spark_partition_id()))
     counts = dict(tagged.groupBy("_rank_bucket").count().collect())
     offsets, running = [], 0
-    for i in range(len(bounds) + 1):
+    for b in range(buckets):
         offsets.append(running)
-        running += counts.get(i, 0)
+        running += counts.get(b, 0)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_rank_bucket") + 1)
-    order = [F.col(k).asc() if asc else F.col(k).desc() for k, asc in keys]
     w = Window.partitionBy("_rank_bucket").orderBy(*order)
     ranked = tagged.withColumn(out, (offset + F.row_number().over(w)).cast("long")).drop("_rank_bucket")
     return ranked, n
