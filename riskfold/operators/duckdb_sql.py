@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose result SQL can state exactly.
+"""Independent DuckDB SQL for the jobs whose result SQL can state exactly.
 
 Each constant names what it computes and reads the landed tables as views
 under their own names.  Tests run these in DuckDB and compare them with the

@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with that SQL run in DuckDB over the same landed tables."""
+"""Every job with DuckDB SQL of its own agrees with that SQL run over the same landed tables."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from riskfold.operators import duckdb_sql as sql
 from riskfold.plans import jobs
 from tests import compare
 
-# (job, reference SQL, number of leading key columns; 0 for one-row results)
+# (job, DuckDB SQL, number of leading key columns; 0 for one-row results)
 CASES = [
     ("load_raw_customers", sql.LOAD_RAW_CUSTOMERS, 1),
     ("load_raw_orders", sql.LOAD_RAW_ORDERS, 1),
@@ -81,11 +81,11 @@ SENSITIVE_CASES = [
 ]
 
 
-def _check(spark, folder, job, reference, key_len, **kw):
+def _check(spark, folder, job, duck_sql, key_len, **kw):
     df = getattr(jobs, job)(spark, folder, **kw)
     cols = df.columns
     got = compare.rows_of_spark(df, cols)
-    want = compare.rows_of_duck(compare.duck(folder), reference, cols)
+    want = compare.rows_of_duck(compare.duck(folder), duck_sql, cols)
     if key_len == 0:
         assert len(got) == len(want) == 1
         assert all(compare._close(a, b) for a, b in zip(got[0], want[0])), (got, want)
@@ -95,12 +95,12 @@ def _check(spark, folder, job, reference, key_len, **kw):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,reference,key_len", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, reference, key_len):
-    _check(spark, f"{data_root}/{folder}", job, reference, key_len)
+@pytest.mark.parametrize("job,duck_sql,key_len", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb_sql(spark, data_root, folder, job, duck_sql, key_len):
+    _check(spark, f"{data_root}/{folder}", job, duck_sql, key_len)
 
 
-@pytest.mark.parametrize("job,reference,key_len", SENSITIVE_CASES, ids=[c[0] for c in SENSITIVE_CASES])
-def test_sensitive_thresholds_match_reference_sql(spark, data_root, job, reference, key_len):
-    got = _check(spark, f"{data_root}/sf0.01", job, reference, key_len, cfg=SENSITIVE)
+@pytest.mark.parametrize("job,duck_sql,key_len", SENSITIVE_CASES, ids=[c[0] for c in SENSITIVE_CASES])
+def test_sensitive_thresholds_match_duckdb_sql(spark, data_root, job, duck_sql, key_len):
+    got = _check(spark, f"{data_root}/sf0.01", job, duck_sql, key_len, cfg=SENSITIVE)
     assert got, "the sensitive thresholds should rate some customers high or critical"
