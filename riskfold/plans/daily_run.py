@@ -11,6 +11,7 @@ which also cuts the lineage between steps.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -176,7 +177,9 @@ class DailyRun:
             if step in done:
                 rec = done[step]
             else:
+                started = time.monotonic()
                 status, rows, details = actions[step]()
+                details = {**details, "duration_sec": round(time.monotonic() - started, 3)}
                 self._record(step, status, rows, details)
                 rec = {"status": status, "rows_written": rows}
             out.append((step, rec["status"], rec["rows_written"]))
