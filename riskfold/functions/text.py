@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.split() understands it: ASCII white space, the
-# information separators, NEL and every Unicode space or line/paragraph separator.
-WHITESPACE_CLASS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+# A run of characters that are not white space as Python's str.split() understands
+# it: ASCII white space, the information separators, NEL and every Unicode space
+# or line/paragraph separator.
 NON_WHITESPACE_RUN = r"[^\s\x0b\x1c-\x1f\x85\p{Z}]+"
 
 
@@ -21,15 +21,6 @@ def _unbrace(sql: str) -> str:
     return sql.replace("{{", "{").replace("}}", "}")
 
 
-def blank_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
-
-def trim_spaces(c: Column) -> Column:
-    """Removes leading and trailing U+0020 only; tabs and other spaces stay."""
-    return F.trim(c)
-
-
 def title_case_sql(e: str) -> str:
     """Upper-cases the first character of every run of letters and digits and lower-cases the rest.
 

@@ -5,14 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-METRIC_COLUMNS = (
-    "customer_id", "full_name", "email", "age", "country", "total_orders", "total_spent",
-    "avg_order_value", "total_products", "total_quantity", "unique_categories",
-    "product_diversity_score", "customer_segment", "profile_completeness",
-    "customer_activity_score",
-)
-
-
 def customer_segment_sql(spent: str, orders: str) -> str:
     return (
         f"CASE WHEN {spent} >= 2000 AND {orders} >= 5 THEN 'premium' "

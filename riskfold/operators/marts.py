@@ -9,14 +9,6 @@ from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators.ranking import global_rank, tile_of_rank
 from riskfold.session import cut_lineage
 
-SEGMENTATION_COLUMNS = (
-    "customer_id", "full_name", "email", "age", "country", "total_orders", "total_spent",
-    "avg_order_value", "product_diversity_score", "customer_segment", "customer_activity_score",
-    "profile_completeness", "risk_level", "fraud_risk_score", "value_tier", "frequency_score",
-    "monetary_score", "is_high_value", "is_frequent_buyer", "is_high_risk",
-)
-
-
 def frequency_monetary_quintiles(metrics: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Quintiles of all customers by orders and by spend, both descending (1 is best).
 

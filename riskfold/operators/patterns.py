@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.functions.geo import haversine_km
 from riskfold.functions.timecols import (
-    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     epoch_micros,

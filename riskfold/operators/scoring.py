@@ -151,15 +151,6 @@ def _level_sql(score: str, cfg: RiskConfig) -> str:
     )
 
 
-def risk_level(score: Column, cfg: RiskConfig = DEFAULT) -> Column:
-    return (
-        F.when(score >= F.lit(cfg.critical), "critical")
-        .when(score >= F.lit(cfg.high), "high")
-        .when(score >= F.lit(cfg.medium), "medium")
-        .otherwise("low")
-    )
-
-
 def _features_sql() -> str:
     exprs = {
         "age": "coalesce(age, 0)",

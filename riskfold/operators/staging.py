@@ -18,13 +18,6 @@ PROFILE_COLUMNS = (
     "created_at", "updated_at",
 )
 
-STG_ORDER_COLUMNS = (
-    "order_id", "cart_id", "line_number", "customer_id", "product_id", "product_name",
-    "product_category", "quantity", "price", "discount_percentage", "line_total",
-    "calculated_line_total", "created_at",
-)
-
-
 def _trim(e: str) -> str:
     """Removes leading and trailing U+0020 only; tabs and other spaces stay."""
     return f"trim({e})"

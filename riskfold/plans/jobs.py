@@ -14,7 +14,6 @@ from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import (
     approx,
     checks,
-    contracts,
     identity,
     ingest,
     masking,

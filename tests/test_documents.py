@@ -32,3 +32,17 @@ def test_cart_envelope_round_trip_and_missing_key(spark, data_root):
     spark.createDataFrame([('{"users": []}',)], "v string").write.text(f"{loc}/broken")
     with pytest.raises(Exception):
         documents.read_cart_envelopes(spark, f"{loc}/broken").collect()
+
+
+def test_json_lines_round_trip(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from riskfold.schemas import SHOP_USERS
+
+    users = read_source(spark, f"{data_root}/sf0.001", "shop_users")
+    loc = new_location(spark, "test-docs")
+    users.select(F.to_json(F.struct(*users.columns)).alias("v")).write.text(f"{loc}/lines")
+    back = documents.read_json_lines(spark, f"{loc}/lines", SHOP_USERS)
+    assert back.exceptAll(users).isEmpty() and users.exceptAll(back).isEmpty()
+    stamped = documents.with_landing_time(back.drop("extracted_at"), F.lit(None).cast("timestamp_ntz"))
+    assert stamped.where(F.col("extracted_at").isNull()).count() == users.count()

@@ -3,8 +3,6 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from riskfold.schemas import PAYMENTS, SHOP_USERS
 from riskfold.session import new_location
 from riskfold.streaming import common, customers, payments
