@@ -34,20 +34,17 @@ def _open(folder: str):
     return fs.FileSystem.from_uri(folder if "://" in folder else folder.replace("file:", "file://", 1))
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _schema(length: int, ids: pa.DataType) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
-def _sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
+def _sequences(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
     """Whole sequences of ``ids``; the last one is padded with zeros."""
-    pad = -len(ids) % length
-    mask = np.ones(len(ids) + pad, np.uint8)
-    if pad:
-        mask[-pad:] = 0
-        ids = np.concatenate([ids, np.zeros(pad, np.uint32)])
-    return pa.RecordBatch.from_arrays(
-        [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)], schema=_schema(length)
-    )
+    kind = schema.field("ids").type
+    pad = -len(ids) % kind.list_size
+    mask = np.arange(len(ids) + pad) < len(ids)
+    ids = pa.array(np.concatenate([ids, np.zeros(pad, ids.dtype)]), kind.value_type)
+    return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(x, kind.list_size) for x in (ids, pa.array(mask))], schema=schema)
 
 
 def _writer(folder: str, definition: str, length: int, end_id: int) -> Callable:
@@ -58,9 +55,12 @@ def _writer(folder: str, definition: str, length: int, end_id: int) -> Callable:
         # Each attempt writes a file of its own; only those that a finished task reports are ever read.
         name = f"{part:06d}-{uuid.uuid4().hex}.arrow"
         encoder, step, total, rest = WordEncoder(definition), SEQUENCES_PER_BATCH * length, 0, np.empty(0, np.uint32)
+        # Two bytes hold the ids of a vocabulary of up to 65,536.
+        largest = max(end_id, encoder.tokenizer.get_vocab_size() - 1)
+        schema = _schema(length, pa.uint16() if largest < 1 << 16 else pa.uint32())
         with (
             system.open_output_stream(f"{root}/{name}") as out,
-            pa.ipc.new_file(out, _schema(length)) as sequences,
+            pa.ipc.new_file(out, schema) as sequences,
             system.open_output_stream(f"{root}/{name}.docs") as index,
             pa.ipc.new_file(index, DOCS_SCHEMA) as docs,
         ):
@@ -75,10 +75,10 @@ def _writer(folder: str, definition: str, length: int, end_id: int) -> Callable:
                 rest = np.concatenate([rest, ids])
                 full = len(rest) // step * step
                 for i in range(0, full, step):
-                    sequences.write_batch(_sequences(rest[i : i + step], length))
+                    sequences.write_batch(_sequences(rest[i : i + step], schema))
                 rest = rest[full:].copy()
             if len(rest):
-                sequences.write_batch(_sequences(rest, length))
+                sequences.write_batch(_sequences(rest, schema))
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "tokens": [total]})
 
     return write
@@ -116,14 +116,14 @@ class TokenFile:
         n = self.reader.num_record_batches
         return (n - 1) * self.batch_rows + self.reader.get_batch(n - 1).num_rows if n else 0
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask of sequence ``i``."""
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids of sequence ``i`` and its mask, which Arrow keeps as bits."""
         if not 0 <= i < len(self):
             raise IndexError(i)
         batch, row = self.reader.get_batch(i // self.batch_rows), i % self.batch_rows
         ids, mask = (batch.column(c) for c in (0, 1))
         size = ids.type.list_size
-        return tuple(x.values.to_numpy()[row * size : (row + 1) * size] for x in (ids, mask))
+        return ids.values.to_numpy()[row * size : (row + 1) * size], mask.values.slice(row * size, size)
 
 
 def _document_sums(folder: str) -> Callable:
@@ -138,7 +138,7 @@ def _document_sums(folder: str) -> Callable:
                     sums, at, crc, done = np.zeros(len(ends), np.int64), 0, 0, 0
                     for i in range(sequences.num_record_batches):
                         part = sequences.get_batch(i)
-                        ids = part.column(0).values.to_numpy()[part.column(1).values.to_numpy() == 1].astype("<u4")
+                        ids = part.column(0).values.to_numpy()[part.column(1).values.to_numpy(zero_copy_only=False)].astype("<u4")
                         start, stop = done, done + len(ids)
                         while at < len(ends) and ends[at] <= stop:
                             sums[at] = zlib.crc32(ids[start - done : ends[at] - done], crc)
