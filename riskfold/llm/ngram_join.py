@@ -36,8 +36,8 @@ SUBSET = 2
 # Reading through one inverted list, in signatures written: lists of rare n-grams are short.
 SCAN_COST = 4.0
 # Word counts only order the n-grams, so a bounded table of the most frequent words will do.
-FREQUENT_WORDS = 1 << 16
-FREQUENT_IN_SLICE = 8
+FREQUENT_WORDS = 1 << 20
+FREQUENT_IN_SLICE = 2
 BLOCK_NGRAMS = 4_000_000
 
 
@@ -131,16 +131,6 @@ def _describe(size: int, percent: int, frequent) -> Callable:
     return describe
 
 
-def _sets(size: int) -> Callable:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.empty(0, np.uint64)
-        for batch in text_slices(batches, "text"):
-            ngrams = [s.tobytes() for s, _ in _ngram_sets(batch.column("text"), size, none, none)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "candidates", "blocks")), pa.array(ngrams, pa.binary())], ["id", "candidates", "blocks", "ngrams"])
-
-    return sets
-
-
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of runs that begin at ``starts``, one after another."""
     ends = np.cumsum(lengths)
@@ -182,11 +172,12 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _linker(percent: int) -> Callable:
+def _linker(size: int, percent: int) -> Callable:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        found = spanning_links([np.frombuffer(x, np.uint64) for x in rows["ngrams"]], percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        ids, none = rows["id"].to_numpy(), np.empty(0, np.uint64)
+        texts = pa.RecordBatch.from_arrays([pa.array(rows["text"], pa.string())], ["text"])
+        sets = [s for part in text_slices([texts], "text") for s, _ in _ngram_sets(part.column("text"), size, none, none)]
+        a, b = np.array(spanning_links(sets, percent), np.int64).reshape(-1, 2).T
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
     return link
@@ -213,11 +204,12 @@ def similar_documents(docs: DataFrame, id_column: str, text_column: str, size: i
     member = candidates.join(distinct.select("id", "n"), "id")
     blocks = member.groupBy("candidates").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
     wanted = candidates.join(blocks, "candidates")
-    sets = rows.join(wanted, "id").select("id", "text", "candidates", "blocks").mapInArrow(_sets(size), "id long, candidates long, blocks long, ngrams binary")
-    # A group of several blocks is compared block by block: each set goes to every pair of blocks that has its own.
+    # A group of several blocks is compared block by block: each text goes to every pair of blocks that has its own.
+    # Texts are smaller to move than the n-grams made from them.
     own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = sets.withColumn("own", own).withColumn("other", other).withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-    links = pairs.select("candidates", "i", "j", "id", "ngrams").groupBy("candidates", "i", "j").applyInPandas(_linker(percent), "a long, b long")
+    pairs = rows.join(wanted, "id").withColumn("own", own).withColumn("other", other)
+    pairs = pairs.select("candidates", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "text")
+    links = pairs.groupBy("candidates", "i", "j").applyInPandas(_linker(size, percent), "a long, b long")
     copies = full.select("id", "set").join(first.withColumnRenamed("id", "same"), "set").where("id <> same").select("id", "same")
     components = connected_components(links.union(copies))
     return described.join(components, "id", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

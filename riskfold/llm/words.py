@@ -67,7 +67,4 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def whole(hashes: np.ndarray) -> np.ndarray:
     """One shingle for a text of fewer words than a shingle has."""
-    total = np.uint64(len(hashes))
-    for i, h in enumerate(hashes):
-        total = total + h * _ODD[i]
-    return mix(np.array([total], np.uint64))
+    return mix((hashes * _ODD[: len(hashes)]).sum(keepdims=True) ^ np.uint64(len(hashes)))
