@@ -36,7 +36,7 @@ SUBSET = 2
 # Reading through one inverted list, in signatures written: lists of rare n-grams are short.
 SCAN_COST = 4.0
 # Word counts only order the n-grams, so a bounded table of the most frequent words will do.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 FREQUENT_IN_SLICE = 2
 BLOCK_NGRAMS = 4_000_000
 
@@ -104,12 +104,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the most frequent words, sorted, and their counts."""
-    found = rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    """Hashes of the most frequent words, sorted, and their counts; FREQUENT_WORDS of them at most."""
+    found = stored(rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # The least count, as a power of two, that few enough words reach.
+    least, held = 64, 0
+    for power, words in sorted(found.groupBy(F.floor(F.log2("n")).cast("long").alias("power")).count().collect(), reverse=True):
+        held += words
+        if held > FREQUENT_WORDS:
+            break
+        least = power
+    top = found.where(F.floor(F.log2("n")) >= least).toArrow()
+    words = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return words[order], top["n"].to_numpy(np.int64)[order]
+    return words[order], top.column("n").to_numpy()[order]
 
 
 def _describe(size: int, percent: int, frequent) -> Callable:
