@@ -18,6 +18,7 @@ exact overlaps are then counted inside each group, in blocks of bounded size.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -39,6 +40,8 @@ SCAN_COST = 4.0
 FREQUENT_WORDS = 1 << 19
 FREQUENT_IN_SLICE = 2
 BLOCK_NGRAMS = 4_000_000
+# Bands of sizes are this much wider than similar sets can differ, for rounding.
+BAND_WIDTH = 1.001
 
 
 def spare(n: int, percent: int) -> int:
@@ -209,14 +212,19 @@ def similar_documents(docs: DataFrame, id_column: str, text_column: str, size: i
     meeting = distinct.select("id", F.explode("signatures").alias("signature")).withColumn("first", F.min("id").over(Window.partitionBy("signature")))
     candidates = connected_components(meeting.where("id > first").select("id", "first")).withColumnRenamed("component", "candidates")
     member = candidates.join(distinct.select("id", "n"), "id")
-    blocks = member.groupBy("candidates").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
-    wanted = candidates.join(blocks, "candidates")
+    # Similar sets have similar sizes, so a large group is divided by size: each set meets those of its own and the next band.
+    total = member.groupBy("candidates").agg((F.sum("n") > BLOCK_NGRAMS).alias("large"))
+    band = F.floor(F.ln("n") / F.lit(BAND_WIDTH * math.log(100 / percent))).cast("long") if percent < 100 else F.col("n")
+    cells = F.explode(F.when(F.col("large"), F.array(band, band - 1)).otherwise(F.array(F.lit(0).cast("long"))))
+    member = member.join(total, "candidates").select("id", "candidates", "n", cells.alias("cell"))
+    blocks = member.groupBy("candidates", "cell").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
+    wanted = member.join(blocks, ["candidates", "cell"]).select("id", "candidates", "cell", "blocks")
     # A group of several blocks is compared block by block: each text goes to every pair of blocks that has its own.
     # Texts are smaller to move than the n-grams made from them.
     own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = rows.join(wanted, "id").withColumn("own", own).withColumn("other", other)
-    pairs = pairs.select("candidates", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "text")
-    links = pairs.groupBy("candidates", "i", "j").applyInPandas(_linker(size, percent), "a long, b long")
+    pairs = pairs.select("candidates", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "text")
+    links = pairs.groupBy("candidates", "cell", "i", "j").applyInPandas(_linker(size, percent), "a long, b long")
     copies = full.select("id", "set").join(first.withColumnRenamed("id", "same"), "set").where("id <> same").select("id", "same")
     components = connected_components(links.union(copies))
     return described.join(components, "id", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
