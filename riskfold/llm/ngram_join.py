@@ -39,7 +39,7 @@ SCAN_COST = 4.0
 # Word counts only order the n-grams, so a bounded table of the most frequent words will do.
 FREQUENT_WORDS = 1 << 19
 FREQUENT_IN_SLICE = 2
-BLOCK_NGRAMS = 4_000_000
+BLOCK_NGRAMS = 2_000_000
 # Bands of sizes are this much wider than similar sets can differ, for rounding.
 BAND_WIDTH = 1.001
 
@@ -186,7 +186,7 @@ def _linker(size: int, percent: int) -> Callable:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids, none = rows["id"].to_numpy(), np.empty(0, np.uint64)
         texts = pa.RecordBatch.from_arrays([pa.array(rows["text"], pa.string())], ["text"])
-        sets = [s for part in text_slices([texts], "text") for s, _ in _ngram_sets(part.column("text"), size, none, none)]
+        sets = [s for part in text_slices([texts], "text", 4 << 20) for s, _ in _ngram_sets(part.column("text"), size, none, none)]
         a, b = np.array(spanning_links(sets, percent), np.int64).reshape(-1, 2).T
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
