@@ -209,8 +209,12 @@ def similar_documents(docs: DataFrame, id_column: str, text_column: str, size: i
     first = full.groupBy("set").agg(F.min("id").alias("id"))
     distinct = full.join(first, ["set", "id"]).select("id", "n", "signatures")
 
-    meeting = distinct.select("id", F.explode("signatures").alias("signature")).withColumn("first", F.min("id").over(Window.partitionBy("signature")))
-    candidates = connected_components(meeting.where("id > first").select("id", "first")).withColumnRenamed("component", "candidates")
+    # In order of size, neighbours in a list are linked unless their sizes alone rule similarity out.  Whatever lies
+    # between two similar sets is close enough in size to both, so the links still lead from one to the other.
+    by_size = Window.partitionBy("signature").orderBy("n", "id")
+    lists = distinct.select("id", "n", F.explode("signatures").alias("signature")).withColumn("before", F.lag(F.struct("id", "n")).over(by_size))
+    meeting = lists.where(F.col("before.n") * 100 >= F.col("n") * percent).select("id", F.col("before.id").alias("other"))
+    candidates = connected_components(meeting).withColumnRenamed("component", "candidates")
     member = candidates.join(distinct.select("id", "n"), "id")
     # Similar sets have similar sizes, so a large group is divided by size: each set meets those of its own and the next band.
     total = member.groupBy("candidates").agg((F.sum("n") > BLOCK_NGRAMS).alias("large"))
