@@ -58,8 +58,11 @@ def activity_distribution(seg: DataFrame) -> DataFrame:
 
 
 def _mean_score(c: str) -> Column:
-    """Mean of a decimal(3,2) score, rounded half up to three places."""
-    return F.round(F.avg(c), 3).cast("decimal(10,3)")
+    """Mean of a decimal(3,2) score, rounded half up to three places.
+
+    The mean of a wider decimal keeps 22 places, so that only the last rounding shows.
+    """
+    return F.round(F.avg(F.col(c).cast("decimal(24,18)")), 3).cast("decimal(10,3)")
 
 
 def _level_order(level: Column) -> Column:

@@ -157,7 +157,7 @@ class DailyRun:
         return {n: self.table(n) for n in names}
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Runs the unfinished steps in order and returns one status row per step."""
+        """Runs the unfinished and failed steps in order and returns one status row per step."""
         actions: dict[str, Callable] = {
             "ingest_customers": self._ingest_customers,
             "ingest_orders": self._ingest_orders,
@@ -174,7 +174,7 @@ class DailyRun:
             if failed:
                 out.append((step, "skipped", None))
                 continue
-            if step in done:
+            if step in done and done[step]["status"] == "done":
                 rec = done[step]
             else:
                 started = time.monotonic()

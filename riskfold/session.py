@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, new locations in it, and reliable checkpoints."""
 
 from __future__ import annotations
 
