@@ -53,10 +53,7 @@ class RiskConfig:
 
     # Time-bucket widths used to split one customer's history across tasks.
     window_bucket_hours: int = 24
-    rolling_bucket_hours: int = 24 * 7
-
-    # Rows per ordered bucket when ranking all customers into quintiles.
-    rank_bucket_rows: int = 1_000_000
+    rolling_bucket_hours: int = 24
 
     def with_thresholds(self, medium, high, critical) -> RiskConfig:
         return dataclasses.replace(

@@ -3,47 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskfold.config import DEFAULT, RiskConfig
-from riskfold.operators.ranking import global_rank, tile_of_rank
+from riskfold.operators.ranking import global_tiles
 from riskfold.session import cut_lineage
 
-def frequency_monetary_quintiles(metrics: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+
+def frequency_monetary_quintiles(metrics: DataFrame) -> DataFrame:
     """Quintiles of all customers by orders and by spend, both descending (1 is best).
 
     Ties break by ``customer_id`` ascending.  Computed with exact distributed
-    ranks, never a single-partition window.  The ranking reads its input
+    positions, never a single-partition window.  The ranking reads its input
     several times, so the three columns it needs are checkpointed first.
     """
     base = cut_lineage(metrics.select("customer_id", "total_orders", "total_spent"))
-    freq, n = global_rank(base, [("total_orders", False), ("customer_id", True)], "_freq_rank", cfg.rank_bucket_rows)
-    money, _ = global_rank(base, [("total_spent", False), ("customer_id", True)], "_money_rank", cfg.rank_bucket_rows)
-    return freq.select("customer_id", tile_of_rank(F.col("_freq_rank"), n, 5).alias("frequency_score")).join(
-        money.select("customer_id", tile_of_rank(F.col("_money_rank"), n, 5).alias("monetary_score")), "customer_id"
-    )
+    frequency = global_tiles(base, [("total_orders", False), ("customer_id", True)], 5, "frequency_score")
+    monetary = global_tiles(base, [("total_spent", False), ("customer_id", True)], 5, "monetary_score")
+    return frequency.select("customer_id", "frequency_score").join(monetary.select("customer_id", "monetary_score"), "customer_id")
+
 
+def customer_segments(metrics: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every customer with value tier, risk and flags; unscored customers are low risk.
 
-def customer_segmentation(metrics: DataFrame, scores: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Every customer with value tier, risk, quintiles and flags; unscored customers are low risk."""
+    This is the segmentation mart without its quintiles, which need a ranking of
+    all customers that most reports do not read.
+    """
     return metrics.sparkSession.sql(
         f"""SELECT m.customer_id, m.full_name, m.email, m.age, m.country, m.total_orders, m.total_spent,
           m.avg_order_value, m.product_diversity_score, m.customer_segment, m.customer_activity_score,
           m.profile_completeness, coalesce(s.risk_level, 'low') AS risk_level,
           coalesce(s.composite_risk_score, CAST(0 AS DECIMAL(3,2))) AS fraud_risk_score,
-          {_value_tier_sql("m.total_spent")} AS value_tier, q.frequency_score, q.monetary_score,
+          {_value_tier_sql("m.total_spent")} AS value_tier,
           CASE WHEN m.total_spent > 5000 THEN 1 ELSE 0 END AS is_high_value,
           CASE WHEN m.total_orders >= 10 THEN 1 ELSE 0 END AS is_frequent_buyer,
           CASE WHEN s.risk_level IN ('high', 'critical') THEN 1 ELSE 0 END AS is_high_risk
         FROM {{metrics}} m
-        LEFT JOIN {{scores}} s ON s.customer_id = m.customer_id
-        LEFT JOIN {{quintiles}} q ON q.customer_id = m.customer_id""",
+        LEFT JOIN {{scores}} s ON s.customer_id = m.customer_id""",
         metrics=metrics,
         scores=scores,
-        quintiles=frequency_monetary_quintiles(metrics, cfg),
     )
 
 
+def customer_segmentation(metrics: DataFrame, scores: DataFrame) -> DataFrame:
+    """The segmentation mart: every customer's segments with frequency and monetary quintiles."""
+    segments = customer_segments(metrics, scores)
+    at = segments.columns.index("value_tier") + 1
+    columns = [*segments.columns[:at], "frequency_score", "monetary_score", *segments.columns[at:]]
+    return segments.join(frequency_monetary_quintiles(metrics), "customer_id", "left").select(columns)
+
+
 def _value_tier_sql(spent: str) -> str:
     return (
         f"CASE WHEN {spent} >= 10000 THEN 'VIP' WHEN {spent} >= 5000 THEN 'High Value' "

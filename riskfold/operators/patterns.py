@@ -182,14 +182,24 @@ def amount_spike(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 def new_customer_high_activity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Orders and spend within the first 30 days after each customer's first transaction."""
-    first = tx.groupBy("customer_id").agg(F.min("ts").alias("first_ts"))
-    j = tx.select("customer_id", "ts", "amount").join(first, "customer_id")
-    early = F.col("ts") < F.col("first_ts") + F.make_interval(days=F.lit(cfg.new_customer_days))
-    agg = j.groupBy("customer_id", "first_ts").agg(
-        F.count_if(early).alias("orders_30d"),
-        F.sum(F.when(early, F.coalesce("amount", F.lit(0).cast("decimal(20,2)")))).alias("spent_30d"),
+    """Orders and spend within the first 30 days after each customer's first transaction.
+
+    Whole days are summed before the join; single transactions are joined only on
+    the day on which the 30 days end, so a very active customer stays small there.
+    """
+    dated = tx.select("customer_id", "ts", "amount", F.to_date("ts").alias("day"))
+    totals = [F.count("*").alias("n"), F.sum("amount").alias("spent")]
+    days = dated.groupBy("customer_id", "day").agg(*totals, F.min("ts").alias("day_start"))
+    end = F.col("first_ts") + F.make_interval(days=F.lit(cfg.new_customer_days))
+    first = days.groupBy("customer_id").agg(F.min("day_start").alias("first_ts")).withColumn("end_ts", end)
+    whole = days.join(first, "customer_id").where(F.col("day") < F.to_date("end_ts")).select("customer_id", "first_ts", "n", "spent")
+    last_day = (
+        dated.join(first.withColumn("day", F.to_date("end_ts")), ["customer_id", "day"])
+        .where("ts < end_ts")
+        .groupBy("customer_id", "first_ts")
+        .agg(*totals)
     )
+    agg = whole.unionByName(last_day).groupBy("customer_id", "first_ts").agg(F.sum("n").alias("orders_30d"), F.sum("spent").alias("spent_30d"))
     spent = F.coalesce("spent_30d", F.lit(0)).cast("decimal(30,2)")
     return agg.select(
         "customer_id",

@@ -1,62 +1,44 @@
-"""Exact global ranks and tiles without moving all rows to one partition.
+"""Exact global tiles without moving all rows to one partition.
 
 ``ntile`` over a window without ``partitionBy`` runs in a single task.  Here
-Spark's range partitioner cuts the rows into ordered buckets, the bucket of
-every row is materialised once in the checkpoint folder, each bucket is
-ranked in its own window partition, and the rank of a row is its bucket's
-offset plus its rank inside the bucket.  Only the per-bucket counts, one
-number per bucket, reach the driver.
+Spark's range partitioner cuts the rows into ordered buckets, one per shuffle
+partition, and the bucket of every row is materialised once in the checkpoint
+folder.  A row's position is its bucket's offset, joined from a table with one
+row per bucket, plus its place inside the bucket.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.session import cut_lineage
 
-_MAX_BUCKETS = 100_000
 
-
-def global_rank(df: DataFrame, keys: Sequence[tuple[str, bool]], out: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
-    """Adds ``out``, the 1-based position of each row in the total order ``keys``.
+def global_tiles(df: DataFrame, keys: Sequence[tuple[str, bool]], tiles: int, out: str) -> DataFrame:
+    """Adds ``out``, the value of ``ntile(tiles)`` over all rows in the order of ``keys``.
 
     ``keys`` are (column, ascending) pairs that must order the rows totally
-    (end with a unique column) and hold no NULLs.  Returns the ranked frame
-    and its row count.
+    (end with a unique column) and hold no NULLs.  The first ``rows mod tiles``
+    tiles hold one row more than the others.
     """
     order = [F.col(k).asc() if asc else F.col(k).desc() for k, asc in keys]
-    n = df.count()
-    buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        # At most rows_per_bucket rows: one window partition holds them all.
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long")), n
-    tagged = cut_lineage(df.repartitionByRange(buckets, *order).withColumn("_rank_bucket", F.spark_partition_id()))
-    counts = dict(tagged.groupBy("_rank_bucket").count().collect())
-    offsets, running = [], 0
-    for b in range(buckets):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_rank_bucket") + 1)
-    w = Window.partitionBy("_rank_bucket").orderBy(*order)
-    ranked = tagged.withColumn(out, (offset + F.row_number().over(w)).cast("long")).drop("_rank_bucket")
-    return ranked, n
-
-
-def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
-    """The ``ntile(tiles)`` value of a 1-based rank among ``n`` rows.
-
-    The first ``n mod tiles`` tiles hold one row more than the others.
-    """
-    q, r = divmod(n, tiles)
-    if q == 0:
-        return rank.cast("int")
-    big = r * (q + 1)
-    return (
-        F.when(rank <= big, F.ceil(rank / F.lit(q + 1)))
-        .otherwise(F.lit(r) + F.ceil((rank - F.lit(big)) / F.lit(q)))
-        .cast("int")
+    bucketed = cut_lineage(df.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
+    place = ", ".join(f"{k} {'ASC' if asc else 'DESC'}" for k, asc in keys)
+    placed = df.sparkSession.sql(
+        f"""WITH sizes AS (SELECT _bucket, count(*) AS size FROM {{rows}} GROUP BY _bucket),
+        offsets AS (
+          SELECT _bucket, sum(size) OVER (ORDER BY _bucket) - size AS before, sum(size) OVER () AS total FROM sizes)
+        SELECT r.*, o.before + row_number() OVER (PARTITION BY r._bucket ORDER BY {place}) - 1 AS _at,
+          o.total div {tiles} AS _small, o.total % {tiles} AS _larger
+        FROM {{rows}} r JOIN offsets o ON o._bucket = r._bucket""",
+        rows=bucketed,
+    )
+    in_larger = "_larger * (_small + 1)"
+    tile = (
+        f"CAST(1 + CASE WHEN _at < {in_larger} THEN _at div (_small + 1) "
+        f"ELSE _larger + (_at - {in_larger}) div greatest(_small, 1) END AS INT) AS {out}"
     )
+    return placed.selectExpr(*df.columns, tile)

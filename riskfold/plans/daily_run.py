@@ -128,7 +128,7 @@ class DailyRun:
         metrics, scores = self.table("stg_customer_metrics"), self.table("fraud_scores")
         rows = self._publish(
             {
-                "customer_segmentation": marts.customer_segmentation(metrics, scores, self.cfg),
+                "customer_segmentation": marts.customer_segmentation(metrics, scores),
                 "fraud_analytics": marts.fraud_analytics(metrics, scores),
                 "high_value_customers": marts.high_value_customers(metrics, scores),
             }

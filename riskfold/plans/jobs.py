@@ -153,19 +153,19 @@ def high_value_customers(spark: SparkSession, source_dir: str, cfg: RiskConfig =
 # Reports
 
 def customers_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customers_by_segment(_t(spark, source_dir).segmentation)
+    return reports.customers_by_segment(_t(spark, source_dir).segments)
 
 
 def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_tier(_t(spark, source_dir).segmentation)
+    return reports.revenue_by_tier(_t(spark, source_dir).segments)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(_t(spark, source_dir).segmentation)
+    return reports.top_customers(_t(spark, source_dir).segments)
 
 
 def activity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.activity_distribution(_t(spark, source_dir).segmentation)
+    return reports.activity_distribution(_t(spark, source_dir).segments)
 
 
 def risk_level_distribution(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -174,7 +174,7 @@ def risk_level_distribution(spark: SparkSession, source_dir: str, cfg: RiskConfi
 
 def top_risk_customers(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     t = _t(spark, source_dir, cfg)
-    return reports.top_risk_customers(t.fraud_analytics, t.segmentation)
+    return reports.top_risk_customers(t.fraud_analytics, t.segments)
 
 
 def risk_factor_breakdown(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -194,11 +194,11 @@ def revenue_at_risk(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFA
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.segment_performance(_t(spark, source_dir).segmentation)
+    return reports.segment_performance(_t(spark, source_dir).segments)
 
 
 def customer_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_lifecycle(_t(spark, source_dir).segmentation)
+    return reports.customer_lifecycle(_t(spark, source_dir).segments)
 
 
 def action_queue(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -206,7 +206,7 @@ def action_queue(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT
 
 
 def revenue_by_segment_tier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_segment_tier(_t(spark, source_dir).segmentation)
+    return reports.revenue_by_segment_tier(_t(spark, source_dir).segments)
 
 
 def retention_risk(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
@@ -218,7 +218,7 @@ def high_risk_customers(spark: SparkSession, source_dir: str, cfg: RiskConfig =
 
 
 def segment_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.segment_lifetime_value(_t(spark, source_dir).segmentation)
+    return reports.segment_lifetime_value(_t(spark, source_dir).segments)
 
 
 def customers_by_retention(
@@ -238,7 +238,7 @@ def chargeback_rate_by_risk_level(spark: SparkSession, source_dir: str, cfg: Ris
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return reconciliation.revenue_reconciliation(t.stg_orders, t.metrics, t.segmentation)
+    return reconciliation.revenue_reconciliation(t.stg_orders, t.metrics, t.segments)
 
 
 def payment_cart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,8 +295,9 @@ def required_field_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    orphans = checks.check_relationships(s.carts.select(F.col("userId").alias("user_id")), "user_id", s.shop_users, "id")
-    return orphans.groupBy("user_id").count().withColumnRenamed("count", "carts")
+    # Counted before the join, so a buyer with very many carts is one row there.
+    buyers = s.carts.groupBy(F.col("userId").alias("user_id")).agg(F.count("*").alias("carts"))
+    return checks.check_relationships(buyers, "user_id", s.shop_users, "id")
 
 
 def payments_without_cart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,7 +317,7 @@ def age_range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def negative_revenue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    seg = _t(spark, source_dir).segmentation
+    seg = _t(spark, source_dir).segments
     return checks.check_expression(seg, F.col("total_spent") < 0).select("customer_id", "full_name", "total_spent")
 
 

@@ -17,10 +17,10 @@ from riskfold.sources.tables import Sources
 
 
 class RiskTables:
-    def __init__(self, spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT, before: str | None = None):
         self.spark = spark
         self.cfg = cfg
-        self.src = Sources(spark, source_dir)
+        self.src = Sources(spark, source_dir, before)
 
     # Ingest
     @cached_property
@@ -77,9 +77,13 @@ class RiskTables:
         return scoring.score_customers(self.scored, self.cfg)
 
     # Marts
+    @cached_property
+    def segments(self) -> DataFrame:
+        return marts.customer_segments(self.metrics, self.scores)
+
     @cached_property
     def segmentation(self) -> DataFrame:
-        return marts.customer_segmentation(self.metrics, self.scores, self.cfg)
+        return marts.customer_segmentation(self.metrics, self.scores)
 
     @cached_property
     def fraud_analytics(self) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskfold.schemas import SOURCES
 
+LANDING_TIME = {"shop_users": "extracted_at", "carts": "extracted_at", "payments": "ingested_at"}
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One landed table, read with its declared schema so nothing is inferred."""
@@ -14,15 +17,22 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy accessors for the landed tables of one folder."""
+    """Lazy accessors for the landed tables of one folder.
+
+    With ``before``, a time, documents and payments that landed then or later are left out.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, before: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.before = before
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
-            return read_source(self.spark, self.source_dir, name)
+            table = read_source(self.spark, self.source_dir, name)
+            if self.before is None or name not in LANDING_TIME:
+                return table
+            return table.where(F.col(LANDING_TIME[name]) < F.lit(self.before).cast("timestamp_ntz"))
         raise AttributeError(name)
 
 

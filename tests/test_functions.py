@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions import masking, text
 from riskfold.operators import customer360, ingest, monitoring, quality
-from riskfold.operators.ranking import global_rank, tile_of_rank
+from riskfold.operators.ranking import global_tiles
 
 
 def one_col(spark, values, dtype="string"):
@@ -77,8 +77,7 @@ def test_distributed_quintiles_equal_ntile(spark, n):
     # Ties on the first key force the id to decide the order.
     rows = [(i, i % 3) for i in range(n)]
     df = spark.createDataFrame(rows, "customer_id bigint, orders bigint")
-    ranked, count = global_rank(df, [("orders", False), ("customer_id", True)], "_r", rows_per_bucket=2)
-    got = {r.customer_id: r.t for r in ranked.select("customer_id", tile_of_rank(F.col("_r"), count, 5).alias("t")).collect()}
+    got = {r.customer_id: r.t for r in global_tiles(df, [("orders", False), ("customer_id", True)], 5, "t").collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     q, rem = divmod(n, 5)
     sizes = [q + 1 if i < rem else q for i in range(5)]
@@ -92,8 +91,7 @@ def test_distributed_quintiles_equal_ntile(spark, n):
 
 def test_seven_customers_tile_sizes(spark):
     df = spark.createDataFrame([(i, 10 - i) for i in range(7)], "customer_id bigint, spent bigint")
-    ranked, n = global_rank(df, [("spent", False), ("customer_id", True)], "_r", rows_per_bucket=3)
-    tiles = sorted(r.t for r in ranked.select(tile_of_rank(F.col("_r"), n, 5).alias("t")).collect())
+    tiles = [r.t for r in global_tiles(df, [("spent", False), ("customer_id", True)], 5, "t").collect()]
     assert [tiles.count(t) for t in range(1, 6)] == [2, 2, 1, 1, 1]
 
 
