@@ -48,16 +48,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all micro-batches, or of those ``before`` one that may be written again."""
     try:
-        return spark.read.parquet(root)
+        log = spark.read.parquet(root)
     except AnalysisException:
         return None
+    return log if before is None else log.where(F.col("batch_id") < before)
 
 
-def current_rows(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
+def current_rows(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
     """The newest version of every key in a keyed update log, without the batch column."""
-    log = read_log(spark, root)
+    log = read_log(spark, root, before)
     if log is None:
         return None
     values = [c for c in log.columns if c not in keys and c != "batch_id"]

@@ -1,131 +1,126 @@
 """Streaming payment jobs: exactly-once landing, per-day counts and velocity alerts.
 
-Replays of a payment are identical rows, so they arrive with the same
-arrival time.  De-duplication therefore keys on ``payment_id`` under a
-watermark on arrival time, which keeps its state bounded while still
-accepting rows whose payment time is days old.
+All of them land payments in a log partitioned by micro-batch and payment day.
+Replays of a payment are identical rows, so they fall on the same day: a new
+micro-batch is compared only with the days that it touches.  That keeps every
+payment exactly once however late or out of order it arrives, without state that
+grows in memory.  A micro-batch that runs again after a stop reads only earlier
+ones and replaces its own folder.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold.config import DEFAULT, RiskConfig
-from riskfold.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from riskfold.operators import patterns
-from riskfold.streaming.common import current_rows, event_time, read_log, run_to_end, write_batch
-
-# How long after a payment's arrival a replay of it may still arrive.
-REPLAY_DELAY = "1 hour"
-# How long after a payment was made it may still arrive and count.
-LATENESS = "30 days"
+from riskfold.schemas import PAYMENTS
+from riskfold.streaming.common import batch_path, current_rows, read_log, run_to_end, write_batch
 
+LOG_SCHEMA = T.StructType([*PAYMENTS.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+# The day under which payments without a payment time are kept.
+NO_DAY = date(1970, 1, 1)
 
-def unique_payments(stream: DataFrame) -> DataFrame:
-    """Each payment id once, with state kept only while replays can still arrive."""
-    return (
-        stream.withColumn("_arrived", event_time(F.col("ingested_at")))
-        .withWatermark("_arrived", REPLAY_DELAY)
-        .dropDuplicatesWithinWatermark(["payment_id"])
-        .drop("_arrived")
-    )
 
-
-def captured(stream: DataFrame) -> DataFrame:
+def captured(payments: DataFrame) -> DataFrame:
     """The rows the fraud detectors count: captured, with a customer and a payment time."""
-    return stream.where(
+    return payments.where(
         (F.lower(F.trim("status")) == "captured") & F.col("customer_id").isNotNull() & F.col("ts").isNotNull()
     )
 
 
+def payment_log(spark: SparkSession, log: str) -> DataFrame:
+    """Every payment landed so far, with its micro-batch and payment day."""
+    return spark.read.schema(LOG_SCHEMA).parquet(log)
+
+
+def land_batch(batch: DataFrame, log: str, batch_id: int) -> tuple[DataFrame, list[date]]:
+    """Append the payments that no earlier micro-batch brought; returns them and the days they fall on."""
+    spark = batch.sparkSession
+    fresh = batch.select(*PAYMENTS.names, F.coalesce(F.to_date("ts"), F.lit(NO_DAY)).alias("day")).dropDuplicates(["payment_id"])
+    try:
+        earlier = payment_log(spark, log).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # nothing landed yet
+        earlier = None
+    if earlier is not None:
+        touched = [r.day for r in fresh.select("day").distinct().collect()]
+        fresh = fresh.join(earlier.where(F.col("day").isin(touched)).select("payment_id"), "payment_id", "left_anti")
+    fresh.write.mode("overwrite").partitionBy("day").parquet(batch_path(log, batch_id))
+    landed = payment_log(spark, log).where(F.col("batch_id") == batch_id)
+    return landed, [r.day for r in landed.select("day").distinct().collect()]
+
+
 def land_payments(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Appends every payment exactly once to the Parquet table at ``table``.
+    """Appends every payment exactly once to the table at ``table``."""
+    run_to_end(stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, table, bid) and None), checkpoint)
 
-    The file sink commits each micro-batch in its metadata log together with
-    the checkpoint, so a restart neither loses nor repeats rows.
-    """
-    writer = unique_payments(stream).writeStream.format("parquet").option("path", table)
-    run_to_end(writer, checkpoint)
+
+def payments_table(spark: SparkSession, table: str) -> DataFrame:
+    return payment_log(spark, table).select(*PAYMENTS.names)
 
 
-def update_daily_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Keeps (customer, day) counts of captured payments current in a keyed update log at ``table``.
+def update_daily_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Keeps (customer, day) counts of captured payments current in a keyed update log.
 
-    The per-day state is kept until the watermark on payment time passes the
-    day by the allowed lateness, so rows up to 30 days late still count.
+    Each micro-batch counts again the customers and days that it brought payments for.
     """
-    counted = (
-        captured(stream)
-        .withColumn("_paid", event_time(F.col("ts")))
-        .withWatermark("_paid", LATENESS)
-        .dropDuplicatesWithinWatermark(["payment_id"])
-        .groupBy("customer_id", F.window("_paid", "1 day").alias("w"))
-        .agg(F.count("*").alias("txn_count"))
-        .select(
-            "customer_id",
-            F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / MICROS_PER_DAY).cast("int")).alias("day"),
-            F.col("txn_count").cast("long"),
-        )
-    )
-    writer = counted.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, table, bid))
-    run_to_end(writer, checkpoint)
+    spark = stream.sparkSession
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new, days = land_batch(batch, f"{root}/payments", batch_id)
+        touched = captured(new).select("customer_id", "day").distinct()
+        known = payment_log(spark, f"{root}/payments").where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        counts = captured(known).groupBy("customer_id", "day").agg(F.count("*").alias("txn_count"))
+        write_batch(counts.join(touched, ["customer_id", "day"], "left_semi"), f"{root}/counts", batch_id)
 
-def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    return current_rows(spark, table, ["customer_id", "day"])
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def daily_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    return current_rows(spark, f"{root}/counts", ["customer_id", "day"])
 
 
 def raise_velocity_alerts(stream: DataFrame, root: str, checkpoint: str, cfg: RiskConfig = DEFAULT) -> None:
     """Maintains, per customer, the first time five payments fell within 24 hours.
 
-    Each micro-batch appends its new payments to a transaction log, then
-    recounts only the affected customers and only the stretch of their
-    history that the new payments can change: a count at time t sees rows in
-    (t - 24h, t], so new rows at times in [lo, hi] change counts in
-    [lo, hi + 24h], which need rows from lo - 24h on.  Counts only grow as
-    rows arrive, so the stored first alert can only move earlier and the
-    greatest count only up.  Customers crossing the threshold for the first
-    time get a row in ``<root>/emitted``.
+    A new payment changes the trailing counts of its own day and the next, which
+    need the day before as well; only those days of the affected customers are
+    counted again.  Counts only grow as payments arrive, so the stored first
+    alert can only move earlier and the greatest count only up.  Customers
+    crossing the threshold for the first time get a row in ``<root>/emitted``.
     """
     spark = stream.sparkSession
-    width = cfg.rolling_window_hours * MICROS_PER_HOUR
+    reach = -(-cfg.rolling_window_hours // 24)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("payment_id", "customer_id", "ts"), f"{root}/transactions", batch_id)
-        new = spark.read.parquet(f"{root}/transactions/batch_id={batch_id}")
-        span = new.groupBy("customer_id").agg(
-            (epoch_micros(F.min("ts")) - width).alias("lo"), (epoch_micros(F.max("ts")) + width).alias("hi")
-        )
-        history = spark.read.parquet(f"{root}/transactions").where(F.col("batch_id") <= batch_id)
-        needed = (
-            history.join(span, "customer_id")
-            .where(epoch_micros(F.col("ts")).between(F.col("lo") - width, F.col("hi")))
-            .select("payment_id", "customer_id", "ts")
-            .dropDuplicates(["payment_id"])
-        )
-        counted = patterns.rolling_counts(needed, cfg).join(span.select("customer_id", "lo"), "customer_id")
-        hit = F.col("_n") >= cfg.rolling_min_transactions
-        found = (
-            counted.where(F.col("_us") >= F.col("lo"))
-            .groupBy("customer_id")
-            .agg(F.min(F.when(hit, F.col("ts"))).alias("found_ts"), F.max("_n").cast("long").alias("found_max"))
+        new, days = land_batch(batch, f"{root}/payments", batch_id)
+        around = sorted({d + timedelta(days=k) for d in days for k in range(-reach, reach + 1)})
+        known = payment_log(spark, f"{root}/payments").where((F.col("batch_id") <= batch_id) & F.col("day").isin(around))
+        touched = captured(new).select("customer_id").distinct()
+        counted = patterns.rolling_counts(captured(known).join(touched, "customer_id", "left_semi"), cfg)
+        found = counted.groupBy("customer_id").agg(
+            F.min(F.when(F.col("_n") >= cfg.rolling_min_transactions, F.col("ts"))).alias("found_ts"),
+            F.max("_n").cast("long").alias("found_max"),
         )
-        before = current_rows(spark, f"{root}/state", ["customer_id"])
+        before = current_rows(spark, f"{root}/state", ["customer_id"], before=batch_id)
         if before is None:
             before = spark.createDataFrame([], "customer_id bigint, first_alert_ts timestamp_ntz, max_in_24h bigint")
         merged = found.join(before, "customer_id", "left").select(
             "customer_id",
             F.least("found_ts", "first_alert_ts").alias("first_alert_ts"),
             F.greatest("found_max", "max_in_24h").alias("max_in_24h"),
-            F.col("first_alert_ts").isNull().alias("_was_clear"),
+            (F.col("first_alert_ts").isNull() & F.col("found_ts").isNotNull()).alias("is_new"),
         )
-        write_batch(merged.drop("_was_clear"), f"{root}/state", batch_id)
-        emitted = merged.where(F.col("_was_clear") & F.col("first_alert_ts").isNotNull()).drop("_was_clear")
-        write_batch(emitted, f"{root}/emitted", batch_id)
+        write_batch(merged, f"{root}/state", batch_id)
+        written = spark.read.parquet(batch_path(f"{root}/state", batch_id))
+        write_batch(written.where("is_new").drop("is_new"), f"{root}/emitted", batch_id)
 
-    writer = captured(unique_payments(stream)).writeStream.foreachBatch(per_batch)
-    run_to_end(writer, checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def velocity_alert_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fraud scores kept current while payments stream in.
 
 The scores table starts as every customer scored without transactions.
-Each micro-batch appends its captured payments to a transaction log and
+Each micro-batch appends its new payments to a log and
 rescores only the customers it touched, over their whole history, with the
 same operators as the batch scoring; the rescored rows are upserted into a
 keyed update log.
@@ -16,7 +16,7 @@ from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import patterns, scoring
 from riskfold.schemas import PAYMENTS
 from riskfold.streaming.common import current_rows, read_log, run_to_end, write_batch
-from riskfold.streaming.payments import captured, unique_payments
+from riskfold.streaming.payments import captured, land_batch, payment_log
 
 RESCORED_COLUMNS = tuple(c for c in scoring.SCORE_COLUMNS if c != "fraud_score_id")
 _TX_COLUMNS = ("payment_id", "customer_id", "cart_id", "ts", "amount", "lat", "lon")
@@ -40,20 +40,14 @@ def rescore_stream(stream: DataFrame, metrics: DataFrame, root: str, checkpoint:
         write_batch(_score(metrics, no_tx, cfg), f"{root}/scores", -1)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*_TX_COLUMNS), f"{root}/transactions", batch_id)
-        touched = spark.read.parquet(f"{root}/transactions/batch_id={batch_id}").select("customer_id").distinct()
-        history = (
-            spark.read.parquet(f"{root}/transactions")
-            .where(F.col("batch_id") <= batch_id)
-            .join(touched, "customer_id", "left_semi")
-            .select(*_TX_COLUMNS)
-            .dropDuplicates(["payment_id"])
-        )
+        new, _ = land_batch(batch, f"{root}/payments", batch_id)
+        touched = captured(new).select("customer_id").distinct()
+        known = payment_log(spark, f"{root}/payments").where(F.col("batch_id") <= batch_id)
+        history = captured(known).join(touched, "customer_id", "left_semi").select(*_TX_COLUMNS)
         affected = metrics.join(touched, "customer_id", "left_semi")
         write_batch(_score(affected, history, cfg), f"{root}/scores", batch_id)
 
-    writer = captured(unique_payments(stream)).writeStream.foreachBatch(per_batch)
-    run_to_end(writer, checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def current_scores(spark: SparkSession, root: str) -> DataFrame:

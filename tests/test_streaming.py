@@ -2,6 +2,9 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from riskfold.schemas import PAYMENTS, SHOP_USERS
 from riskfold.session import new_location
@@ -39,7 +42,7 @@ def _run_twice(spark, job):
 
 def test_payments_land_exactly_once(spark):
     loc = _run_twice(spark, lambda s, loc: payments.land_payments(s, f"{loc}/table", f"{loc}/ck"))
-    landed = spark.read.parquet(f"{loc}/table")
+    landed = payments.payments_table(spark, f"{loc}/table")
     assert sorted(r.payment_id for r in landed.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
@@ -58,6 +61,43 @@ def test_velocity_alert_moves_earlier_with_late_rows(spark):
     assert [r.customer_id for r in emitted] == [1]
 
 
+def test_payments_out_of_order_in_several_files_all_land(spark):
+    loc = new_location(spark, "test-streams")
+    for i, hour in enumerate([50, 2, 30, 1]):
+        rows = [_payment(100 * i + k, k, T0 + timedelta(hours=k), T0 + timedelta(hours=hour, minutes=k)) for k in range(6)]
+        spark.createDataFrame(rows + rows[:2], PAYMENTS).repartition(2).write.parquet(f"{loc}/landing/slice_{i:03d}")
+    payments.land_payments(common.payment_stream(spark, f"{loc}/landing/slice_*", 3), f"{loc}/table", f"{loc}/ck")
+    landed = [r.payment_id for r in payments.payments_table(spark, f"{loc}/table").collect()]
+    assert sorted(landed) == [100 * i + k for i in range(4) for k in range(6)]
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between a batch's writes and its commit does."""
+    commits = Path(checkpoint.removeprefix("file:")) / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+@pytest.mark.parametrize(
+    "job,read",
+    [
+        (payments.land_payments, payments.payments_table),
+        (payments.update_daily_counts, payments.daily_counts_table),
+        (payments.raise_velocity_alerts, payments.velocity_alert_table),
+    ],
+)
+def test_a_batch_that_runs_again_changes_nothing(spark, job, read):
+    loc = _run_twice(spark, lambda s, loc: job(s, f"{loc}/out", f"{loc}/ck"))
+    before = sorted(map(str, read(spark, f"{loc}/out").collect()))
+    for _ in range(2):
+        _forget_last_commit(f"{loc}/ck")
+        job(common.payment_stream(spark, f"{loc}/landing/slice_*", 1), f"{loc}/out", f"{loc}/ck")
+    assert before and sorted(map(str, read(spark, f"{loc}/out").collect())) == before
+    if job is payments.raise_velocity_alerts:
+        assert payments.emitted_alerts(spark, f"{loc}/out").count() == 1
+
+
 def _doc(uid, email, landed):
     return (uid, "Ann", "Lee", email, "555-0100", "1990-01-01", 30, "f", "U", None, None, None, landed)
 
