@@ -239,3 +239,23 @@ def merge_customers(existing: DataFrame, documents: DataFrame) -> DataFrame:
         F.least("old_c", "new_c").alias("created_at"),
         F.greatest("old_u", "new_u").alias("updated_at"),
     )
+
+
+def customer_history(shop_users: DataFrame) -> DataFrame:
+    """Every version of each customer's profile with its period of validity.
+
+    A landing starts a version when it differs from the one before it in any
+    profile column; the last version is open-ended.
+    """
+    landed = ", ".join(f"{e} AS {n}" for n, e in _RAW_CUSTOMER_FIELDS.items())
+    names = ", ".join(_RAW_CUSTOMER_FIELDS)
+    return _spark(shop_users).sql(
+        f"""WITH landed AS (
+          SELECT DISTINCT id AS customer_id, extracted_at AS valid_from, {landed} FROM {{users}} WHERE id IS NOT NULL),
+        compared AS (
+          SELECT *, struct({names}) <=> lag(struct({names})) OVER (PARTITION BY customer_id ORDER BY valid_from) AS same
+          FROM landed)
+        SELECT customer_id, CAST(row_number() OVER w AS INT) AS version, valid_from, lead(valid_from) OVER w AS valid_to, {names}
+        FROM compared WHERE NOT same WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)""",
+        users=shop_users,
+    )

@@ -36,3 +36,18 @@ def run_efficiency(task_runs: DataFrame) -> DataFrame:
         shown(overall).alias("overall_efficiency"),
         F.when(known, m <= TIME_LIMIT_MINUTES).alias("sla_met"),
     )
+
+
+def daily_run_summary(task_runs: DataFrame) -> DataFrame:
+    """One row per run and step: attempts, total duration, and what the last attempt processed and how it ended."""
+    return task_runs.sparkSession.sql(
+        """WITH steps AS (
+          SELECT run_id, task_id, min(started_at) AS started_at, count(*) AS attempts,
+            sum(execution_time_minutes) AS duration_minutes,
+            max_by(struct(records_processed, state), struct(try_number, task_run_id)) AS last
+          FROM {runs} GROUP BY run_id, task_id)
+        SELECT run_id, task_id, min(started_at) OVER (PARTITION BY run_id) AS run_started_at, attempts,
+          duration_minutes, last.records_processed, last.state
+        FROM steps""",
+        runs=task_runs,
+    )

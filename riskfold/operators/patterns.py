@@ -208,3 +208,19 @@ def new_customer_high_activity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> Data
         spent.alias("spent_30d"),
         ((F.col("orders_30d") >= cfg.new_customer_orders) | (spent > F.lit(cfg.new_customer_spend))).alias("flagged"),
     )
+
+
+def customer_velocity_profile(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Rolling velocity, bursts, impossible travel and amount spikes of every customer with a transaction."""
+    travel = impossible_travel(tx, cfg).groupBy("customer_id").agg(F.count("*").alias("travel_pairs"))
+    spikes = amount_spike(tx, cfg).groupBy("customer_id").agg(F.count("*").alias("spikes"))
+    found = rolling_velocity(tx, cfg).join(burst_pattern(tx, cfg), "customer_id")
+    return (
+        found.join(travel, "customer_id", "left")
+        .join(spikes, "customer_id", "left")
+        .fillna(0, ["travel_pairs", "spikes"])
+        .selectExpr(
+            "customer_id", "max_in_24h", "high_velocity", "max_in_hour", "burst",
+            "travel_pairs", "travel_pairs > 0 AS impossible_travel", "spikes", "spikes > 0 AS amount_spike",
+        )
+    )

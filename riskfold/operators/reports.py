@@ -246,3 +246,53 @@ def chargeback_rate_by_risk_level(scores: DataFrame, tx: DataFrame, chargebacks:
         .select("risk_level", "customers", "charged_back", (F.col("charged_back") / F.col("customers")).alias("rate"))
         .orderBy(_level_order(F.col("risk_level")), "risk_level")
     )
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """How many of each month's new customers buy in later months, and for how much.
+
+    Transactions are summed per customer and month first, so a customer's first
+    month is found among few rows.
+    """
+    return tx.sparkSession.sql(
+        """WITH months AS (
+          SELECT customer_id, CAST(trunc(CAST(ts AS DATE), 'MM') AS DATE) AS month, sum(amount) AS revenue
+          FROM {tx} GROUP BY 1, 2),
+        cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+        active AS (
+          SELECT c.cohort_month, CAST(months_between(m.month, c.cohort_month) AS INT) AS months_since,
+            count(*) AS active_customers, CAST(coalesce(sum(m.revenue), 0) AS DECIMAL(30,2)) AS revenue
+          FROM months m JOIN cohorts c ON c.customer_id = m.customer_id GROUP BY 1, 2),
+        sized AS (
+          SELECT *, max(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_size
+          FROM active)
+        SELECT cohort_month, months_since, cohort_size, active_customers,
+          CAST(active_customers AS DOUBLE) / cohort_size AS retention, revenue
+        FROM sized""",
+        tx=tx,
+    )
+
+
+def risk_threshold_backtest(scores: DataFrame, tx: DataFrame, chargebacks: DataFrame, cutoff: str) -> DataFrame:
+    """For every score as a threshold: customers flagged, and those of them with a fraud chargeback from ``cutoff`` on."""
+    return scores.sparkSession.sql(
+        """WITH disputed AS (
+          SELECT DISTINCT payment_id FROM {chargebacks}
+          WHERE reported_at >= CAST(:cutoff AS TIMESTAMP_NTZ) AND lower(trim(reason_code)) = 'fraud'),
+        charged AS (SELECT DISTINCT t.customer_id FROM {tx} t JOIN disputed d ON d.payment_id = t.payment_id),
+        levels AS (
+          SELECT s.composite_risk_score AS threshold, count(*) AS n, count(c.customer_id) AS hits
+          FROM {scores} s LEFT JOIN charged c ON c.customer_id = s.customer_id GROUP BY 1),
+        -- One row per score of two decimals: 101 at most.
+        running AS (
+          SELECT threshold, sum(n) OVER (ORDER BY threshold DESC) AS flagged,
+            sum(hits) OVER (ORDER BY threshold DESC) AS caught, sum(hits) OVER () AS every
+          FROM levels)
+        SELECT threshold, flagged, caught, CAST(caught AS DOUBLE) / flagged AS precision,
+          CAST(caught AS DOUBLE) / nullif(every, 0) AS recall
+        FROM running""",
+        args={"cutoff": cutoff},
+        scores=scores,
+        tx=tx,
+        chargebacks=chargebacks,
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.config import DEFAULT, RiskConfig
+from riskfold.config import DEFAULT, SENSITIVE, RiskConfig
 from riskfold.operators import (
     approx,
     checks,
@@ -337,3 +337,35 @@ def fraud_model_training(spark: SparkSession, source_dir: str, model_path: str |
     trained = model.train_fraud_model(features, labels)
     model.save_model(trained, spark, model_path or new_location(spark, "models"))
     return model.fraud_probabilities(trained, features)
+
+
+# History and follow-up
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.customer_history(Sources(spark, source_dir).shop_users)
+
+
+def daily_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.daily_run_summary(Sources(spark, source_dir).task_runs)
+
+
+def customer_velocity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.customer_velocity_profile(_t(spark, source_dir).transactions)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_retention(_t(spark, source_dir).transactions)
+
+
+def fraud_rule_hits_sensitive(spark: SparkSession, source_dir: str, cfg: RiskConfig = SENSITIVE) -> DataFrame:
+    """Every fired rule with its customer's scores, under thresholds at which high levels occur."""
+    t = _t(spark, source_dir, cfg)
+    hits = scoring.fraud_rule_hits(t.scored).select("customer_id", "rule_number", "indicator_type", "severity")
+    dimensions = [f"{d}_risk" for d in ("velocity", "geographic", "behavioral", "profile", "amount", "temporal")]
+    return hits.join(t.scores.select("customer_id", "composite_risk_score", "risk_level", *dimensions), "customer_id")
+
+
+def risk_threshold_backtest(spark: SparkSession, source_dir: str, cutoff: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Score customers from what had landed before ``cutoff`` and compare with the chargebacks since."""
+    now = _t(spark, source_dir)
+    return reports.risk_threshold_backtest(RiskTables(spark, source_dir, before=cutoff).scores, now.transactions, now.src.chargebacks, cutoff)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import contracts
+from riskfold.plans import jobs, publish
 from riskfold.plans.daily_run import STEPS, DailyRun, RunInterrupted, step_statuses
 from riskfold.session import new_location
 
@@ -54,6 +55,14 @@ def test_enforced_gate_stops_before_marts(spark, data_root):
         assert statuses["marts"] == "done"
 
 
+def test_reports_of_a_stored_run_equal_the_jobs(spark, data_root, uninterrupted):
+    run, _ = uninterrupted
+    first = publish.publish_run_reports(run)
+    assert first.count() == len(publish.REPORTS) and _same(first, publish.publish_run_reports(run))
+    for name in ("revenue_by_tier", "risk_level_distribution", "vip_analysis"):
+        assert _same(spark.read.parquet(f"{run.location}/reports/{name}"), getattr(jobs, name)(spark, f"{data_root}/sf0.001")), name
+
+
 def test_contract_suite_counts_and_catches_planted_faults(spark, uninterrupted):
     run, _ = uninterrupted
     tables = run.published_tables()
