@@ -32,6 +32,10 @@ class RunInterrupted(RuntimeError):
     """Raised when a run is asked to stop after a given step."""
 
 
+class RunFailed(RuntimeError):
+    """Raised when a step of a finished run has failed."""
+
+
 class DailyRun:
     """One run of the daily job at one run location."""
 
@@ -188,6 +192,14 @@ class DailyRun:
                 raise RunInterrupted(f"stopped after {step}")
         return self.spark.createDataFrame(out, STEP_STATUS_SCHEMA)
 
+    def run_or_raise(self) -> DataFrame:
+        """As ``run``, for schedulers: raises once all records are written if a step has failed."""
+        statuses = self.run()
+        failed = [step for step, status in step_statuses(statuses).items() if status == "failed"]
+        if failed:
+            raise RunFailed(f"failed steps: {', '.join(failed)}; see {self.location}/steps")
+        return statuses
+
 
 def daily_risk_run(
     spark: SparkSession,

@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 class VersionedTable:
     """A table that is replaced by writing a new version beside the old one.
 
-    Versions live in ``<root>/v<n>``; ``<root>/_current`` names the live one.
+    Versions live in ``<root>/v<n>``.  A finished one leaves its number in
+    ``<root>/commits/<n>``, and the greatest number is the live version, so a
+    stop during a write leaves the version before it in place.
     Writing a new version while reading the old one is safe, which a merge
     into the same table needs.
     """
@@ -63,9 +65,10 @@ class VersionedTable:
 
     def version(self) -> int:
         try:
-            return int(self.spark.read.text(f"{self.root}/_current").first().value)
+            finished = self.spark.read.text(f"{self.root}/commits/*")
         except AnalysisException:
             return 0
+        return max((int(r.value) for r in finished.collect()), default=0)
 
     def current(self) -> DataFrame:
         v = self.version()
@@ -76,5 +79,5 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         v = self.version() + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
-        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/_current")
+        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/commits/{v}")
         return v
