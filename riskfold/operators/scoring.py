@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.functions.timecols import epoch_seconds, ntz_literal
+from riskfold.operators import patterns
 
 DIMENSIONS = ("velocity", "geographic", "behavioral", "profile", "amount", "temporal")
 
@@ -197,6 +198,18 @@ def score_signals(signals: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     return scored.selectExpr("*", f"{_features_sql()} AS ml_features").drop("_exact", *flags)
 
 
+def score_history(metrics: DataFrame, tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Scores of the customers in ``metrics`` from their captured transactions."""
+    signals = risk_signals(
+        metrics,
+        patterns.velocity_per_customer(tx),
+        patterns.burst_pattern(tx, cfg),
+        patterns.impossible_travel(tx, cfg),
+        patterns.off_hours_activity(tx, cfg),
+    )
+    return score_signals(signals, cfg)
+
+
 def score_customers(scored: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The fraud score table, one row per customer; ``fraud_score_id`` is the customer id."""
     return scored.select(

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.config import DEFAULT, RiskConfig
-from riskfold.operators import contracts, customer360, ingest, marts, patterns, quality, scoring, staging
+from riskfold.operators import contracts, customer360, ingest, marts, quality, quarantine, scoring, staging
 from riskfold.operators.masking import MaskingPolicy, mask_customers
 from riskfold.session import new_location
 from riskfold.sources.tables import Sources, read_table, write_table
@@ -37,7 +37,12 @@ class RunFailed(RuntimeError):
 
 
 class DailyRun:
-    """One run of the daily job at one run location."""
+    """One run of the daily job at one run location.
+
+    With ``set_aside``, raw rows that break the gate or the accepted age range
+    are stored in ``quarantined_<table>`` with their reasons, and the run goes on
+    with the rest.  ``sources`` replaces the Parquet tables of ``source_dir``.
+    """
 
     def __init__(
         self,
@@ -47,11 +52,14 @@ class DailyRun:
         cfg: RiskConfig = DEFAULT,
         gate: str = "enforce",
         masking: MaskingPolicy = MaskingPolicy(),
+        set_aside: bool = False,
+        sources: Sources | None = None,
     ):
         if gate not in ("enforce", "report"):
             raise ValueError("gate must be 'enforce' or 'report'")
         self.spark, self.cfg, self.gate, self.masking = spark, cfg, gate, masking
-        self.src = Sources(spark, source_dir)
+        self.set_aside = set_aside
+        self.src = sources or Sources(spark, source_dir)
         self.location = location.rstrip("/")
 
     # Tables and step records
@@ -79,21 +87,35 @@ class DailyRun:
         records = [json.loads(r.value) for r in lines]
         return {r["step"]: r for r in records}
 
+    def _publish_kept(self, name: str, checked: DataFrame) -> int:
+        """Publish the rows without a reason as ``name``; store the others whole, with their reasons."""
+        self._publish({f"checked_{name}": checked})
+        checked = self.table(f"checked_{name}")
+        self._publish({f"quarantined_{name}": checked.where("size(reasons) > 0")})
+        return self._publish({name: checked.where("size(reasons) = 0").drop("reasons")})
+
     # Steps
     def _ingest_customers(self):
         users = self.src.shop_users
         if users.isEmpty():
             raise ValueError("no user documents landed; the run stops")
         customers = mask_customers(ingest.load_raw_customers(users), self.masking)
+        if self.set_aside:
+            return "done", self._publish_kept("raw_customers", quarantine.check_customers(customers)), {}
         return "done", self._publish({"raw_customers": customers}), {}
 
     def _ingest_orders(self):
         carts = self.src.carts
         if carts.isEmpty():
             raise ValueError("no cart documents landed; the run stops")
-        orders = ingest.load_raw_orders(carts, self.table("raw_customers"), self.src.country_regions)
-        rows = self._publish({"raw_orders": orders})
-        summary = ingest.ingest_summary(self.src.shop_users, carts, self.table("raw_customers"), self.table("raw_orders"))
+        all_rows = "checked_" if self.set_aside else ""
+        customers = self.table(f"{all_rows}raw_customers")
+        orders = ingest.load_raw_orders(carts, customers, self.src.country_regions)
+        if self.set_aside:
+            rows = self._publish_kept("raw_orders", quarantine.check_orders(orders, self.table("quarantined_raw_customers")))
+        else:
+            rows = self._publish({"raw_orders": orders})
+        summary = ingest.ingest_summary(self.src.shop_users, carts, customers, self.table(f"{all_rows}raw_orders"))
         return "done", rows, summary.first().asDict()
 
     def _quality_gate(self):
@@ -118,14 +140,7 @@ class DailyRun:
         if metrics.isEmpty():
             raise ValueError("customer metrics are empty; nothing to score")
         tx = ingest.captured_transactions(self.src.payments)
-        signals = scoring.risk_signals(
-            metrics,
-            patterns.velocity_per_customer(tx),
-            patterns.burst_pattern(tx, self.cfg),
-            patterns.impossible_travel(tx, self.cfg),
-            patterns.off_hours_activity(tx, self.cfg),
-        )
-        scored = scoring.score_signals(signals, self.cfg)
+        scored = scoring.score_history(metrics, tx, self.cfg)
         return "done", self._publish({"fraud_scores": scoring.fraud_scores_table(scored, self.cfg)}), {}
 
     def _marts(self):
@@ -160,8 +175,8 @@ class DailyRun:
         names = {c.table for c in contracts.CONTRACT} | {c.parent for c in contracts.CONTRACT if c.parent}
         return {n: self.table(n) for n in names}
 
-    def run(self, stop_after: str | None = None) -> DataFrame:
-        """Runs the unfinished and failed steps in order and returns one status row per step."""
+    def run(self, stop_after: str | None = None, steps: tuple[str, ...] = STEPS) -> DataFrame:
+        """Runs the unfinished and failed ones of ``steps`` in order and returns one status row per step."""
         actions: dict[str, Callable] = {
             "ingest_customers": self._ingest_customers,
             "ingest_orders": self._ingest_orders,
@@ -174,7 +189,7 @@ class DailyRun:
         done = self.recorded()
         failed = False
         out = []
-        for step in STEPS:
+        for step in steps:
             if failed:
                 out.append((step, "skipped", None))
                 continue
@@ -212,6 +227,13 @@ def daily_risk_run(
     return DailyRun(spark, source_dir, location or new_location(spark, "runs"), cfg, gate).run()
 
 
+def quarantine_bad_rows(spark: SparkSession, source_dir: str, location: str | None = None, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Runs the daily job on the rows that pass its checks and returns those set aside, one row per reason."""
+    run = DailyRun(spark, source_dir, location or new_location(spark, "runs"), cfg, set_aside=True)
+    run.run()
+    return quarantine.quarantine_report(run.table("quarantined_raw_customers"), run.table("quarantined_raw_orders"))
+
+
 def contract_suite(spark: SparkSession, source_dir: str, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Publishes the pipeline's tables at a fresh run location and checks all declared contracts.
 

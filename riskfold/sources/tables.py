@@ -49,14 +49,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-class VersionedTable:
-    """A table that is replaced by writing a new version beside the old one.
+class Versions:
+    """Numbered versions of what is stored under ``root``.
 
     Versions live in ``<root>/v<n>``.  A finished one leaves its number in
     ``<root>/commits/<n>``, and the greatest number is the live version, so a
     stop during a write leaves the version before it in place.
-    Writing a new version while reading the old one is safe, which a merge
-    into the same table needs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -70,6 +68,19 @@ class VersionedTable:
             return 0
         return max((int(r.value) for r in finished.collect()), default=0)
 
+    def finish(self, version: int) -> None:
+        """Make ``version``, which is written whole, the live one."""
+        row = self.spark.createDataFrame([(str(version),)], "value string")
+        row.coalesce(1).write.mode("overwrite").text(f"{self.root}/commits/{version}")
+
+
+class VersionedTable(Versions):
+    """A table that is replaced by writing a new version beside the old one.
+
+    Writing a new version while reading the old one is safe, which a merge
+    into the same table needs.
+    """
+
     def current(self) -> DataFrame:
         v = self.version()
         if v == 0:
@@ -79,5 +90,5 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         v = self.version() + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
-        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/commits/{v}")
+        self.finish(v)
         return v

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.config import DEFAULT, RiskConfig
-from riskfold.operators import patterns, scoring
+from riskfold.operators import scoring
 from riskfold.schemas import PAYMENTS
 from riskfold.streaming.common import current_rows, read_log, run_to_end, write_batch
 from riskfold.streaming.payments import captured, land_batch, payment_log
@@ -23,14 +23,7 @@ _TX_COLUMNS = ("payment_id", "customer_id", "cart_id", "ts", "amount", "lat", "l
 
 
 def _score(metrics: DataFrame, tx: DataFrame, cfg: RiskConfig) -> DataFrame:
-    signals = scoring.risk_signals(
-        metrics,
-        patterns.velocity_per_customer(tx),
-        patterns.burst_pattern(tx, cfg),
-        patterns.impossible_travel(tx, cfg),
-        patterns.off_hours_activity(tx, cfg),
-    )
-    return scoring.score_customers(scoring.score_signals(signals, cfg), cfg).select(*RESCORED_COLUMNS)
+    return scoring.score_customers(scoring.score_history(metrics, tx, cfg), cfg).select(*RESCORED_COLUMNS)
 
 
 def rescore_stream(stream: DataFrame, metrics: DataFrame, root: str, checkpoint: str, cfg: RiskConfig = DEFAULT) -> None:
