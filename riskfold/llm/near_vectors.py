@@ -38,6 +38,8 @@ MEETING = 0.99
 # Partitions made at a time, so that only their copies of the vectors are on disk.
 PARTITIONINGS = 8
 MAX_TURNS = 5
+# Neighbours are joined again while this share of links is new.
+NEW_LINKS = 0.001
 # Half precision finds candidates; this much below the threshold a pair may still be a link.
 SLACK = 1.2e-3
 
@@ -189,6 +191,18 @@ def refined(graph: DataFrame, vectors: DataFrame, n: int, k: int, threshold: flo
     return _best(graph.select(*COLUMNS).union(met.applyInPandas(_join_neighbours(k, threshold), EDGES)), k)
 
 
+def descended(graph: DataFrame, vectors: DataFrame, n: int, k: int, threshold: float) -> DataFrame:
+    """Join neighbours until hardly any link is new."""
+    links = lambda g: g.where(F.col("listed") & (F.col("similarity") >= threshold - SLACK)).count()
+    before = links(graph)
+    while True:
+        graph = stored(refined(graph, vectors, n, k, threshold))
+        after = links(graph)
+        if after - before <= NEW_LINKS * after:
+            return graph
+        before = after
+
+
 def _block_links(threshold: float) -> Callable:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         """Links inside a pair of blocks: how many each vector has, and enough of them to connect all that are connected.
@@ -230,8 +244,9 @@ def true_partners(vectors: DataFrame, threshold: float) -> pd.Series:
 
 
 def recall(true: pd.Series, found: pd.Series) -> float:
-    """Share of all partners that was found."""
-    return float(found.reindex(true.index).fillna(0).sum() / true.sum()) if len(true) else 1.0
+    """Mean share of its partners that was found for a vector, of those with few partners or those with many, whichever is less."""
+    share = found.reindex(true.index).fillna(0) / true
+    return float(share.groupby(true > NEIGHBOURS).mean().min()) if len(true) else 1.0
 
 
 def near_duplicates(rows: DataFrame, id_column: str, vector_column: str, threshold: float = 0.95) -> DataFrame:
@@ -241,7 +256,8 @@ def near_duplicates(rows: DataFrame, id_column: str, vector_column: str, thresho
     with nothing.  All others must have equally many components.  ``component_id``
     is the smallest id that links lead to, and ``kept`` marks that row.  Ids must
     be distinct; of rows that repeat an id the first vector counts for all.
-    Other columns are ignored.
+    Other columns are ignored.  Raises an error if the audit still misses links
+    after MAX_TURNS turns.
     """
     every = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     usable = every.mapInArrow(_unit, "id long, vector binary").where("vector is not null and id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
@@ -256,7 +272,7 @@ def near_duplicates(rows: DataFrame, id_column: str, vector_column: str, thresho
             some = range(first, min(first + PARTITIONINGS, (turn + 1) * tables))
             met = cell_neighbours(halves, bits, some, -(-2 * NEIGHBOURS // tables), threshold)
             graph = stored(_best(met if graph is None else met.union(graph.select(*COLUMNS)), NEIGHBOURS))
-        graph = stored(refined(graph, halves, n, NEIGHBOURS, threshold))
+        graph = descended(graph, halves, n, NEIGHBOURS, threshold)
         linked = connected_components(graph.where(F.col("connects") | (F.col("similarity") >= threshold - SLACK)).select("id", "other"))
         pairs = in_blocks(linked.join(vectors, "id"), ["component"], BLOCK_ROWS)
         exact = pairs.groupBy("component", "i", "j").applyInPandas(_block_links(threshold), "id long, links long, partners long, other long")
@@ -266,6 +282,8 @@ def near_duplicates(rows: DataFrame, id_column: str, vector_column: str, thresho
         share = recall(true, audited)
         if share >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {share:.1%} of the audited links were found")
     components = connected_components(exact.where("id <> other").select("id", "other"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     groups = merged.join(counts, "id", "left").join(components, "id", "left").select("content", n_links.alias("links"), F.coalesce("component", "id").alias("component"))

@@ -43,3 +43,17 @@ def test_dense_groups_keep_their_links_to_each_other(spark):
     found = {r.id: r for r in near_vectors.near_duplicates(spark.createDataFrame(rows, "id long, vector array<double>"), "id", "vector").collect()}
     assert [found[i].n_links for i in range(300)] == _near(x)
     assert {found[i].component_id for i in range(80)} == {0} and {found[i].component_id for i in range(100, 180)} == {100}
+
+
+def test_isolated_pairs_are_found_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF_ROWS", 8)  # as many cells as a large table has
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((3000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    side = x[1:1000:2] - (x[1:1000:2] * x[0:1000:2]).sum(axis=1)[:, None] * x[0:1000:2]
+    x[1:1000:2] = 0.951 * x[0:1000:2] + np.sqrt(1 - 0.951**2) * side / np.linalg.norm(side, axis=1)[:, None]
+    x[2000:] = x[2000]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "id long, vector array<double>"), "id", "vector")
+    assert found.where("id < 1000 and n_links = 1").count() >= 980
+    assert found.where("id >= 2000 and n_links = 999 and component_id = 2000").count() == 1000
