@@ -10,41 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import contamination, ngram_join, packing, quality, secret_scan
+from riskfold.llm.tables import stored
 from riskfold.llm.tokens import tokenizer_json
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose id is in ``rejected``; those without an id stay."""
-    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Number the rows, as ids may be missing or repeated; stored, so that a row keeps its number."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the rows whose number is an id in ``rejected``."""
+    return keyed.join(rejected.select(F.col("id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike the text labelled as good."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("trusted"))
-    return _without(docs, quality.judge_documents(docs, labels, "doc_id", "text", "lang").where("not accepted"))
+    keyed = _keyed(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("trusted"))
+    labels = keyed.select(ROW, "doc_id").join(labels, "doc_id").select(F.col(ROW).alias("id"), "trusted")
+    return _without(keyed, quality.judge_documents(keyed, labels, ROW, "text", "lang").where("not accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates: five-word shingles, similarity 0.8."""
-    groups = ngram_join.similar_documents(docs, "doc_id", "text", size=5, percent=80)
-    return _without(docs, groups.where("id <> component_id"))
+    keyed = _keyed(docs)
+    groups = stored(ngram_join.similar_documents(keyed, ROW, "text", size=5, percent=80).select(F.col("id").alias(ROW), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = keyed.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return keyed.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, contamination.find_items(docs, "doc_id", "text", items, "item_id", "text"))
+    keyed, items = _keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(keyed, contamination.find_items(keyed, ROW, "text", items, "item_id", "text"))
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials that only one source has; widely copied examples stay."""
-    found = secret_scan.scan_secrets(docs, "doc_id", "text", "doc_id", "source")
+    """Replace credentials that look live; widely copied examples stay."""
+    keyed = _keyed(docs)
+    found = secret_scan.scan_secrets(keyed, ROW, "text", "doc_id", "source")
     live = F.transform(F.filter("found", lambda f: f["live"]), lambda f: F.array(f["start"], f["end"]))
-    spans = found.select(F.col("id").alias("doc_id"), live.alias("live_spans")).where("size(live_spans) > 0")
-    # Rows that share an id may differ in text, so only the first finding of an id could be joined safely; ids are distinct here.
+    spans = found.select(F.col("id").alias(ROW), live.alias("live_spans")).where("size(live_spans) > 0")
     text = F.when(F.col("s.live_spans").isNull(), F.col("d.text")).otherwise(secret_scan.redact(F.col("d.text"), F.col("s.live_spans")))
     changed = {"text": text, "n_chars": F.when(F.col("s.live_spans").isNull(), F.col("d.n_chars")).otherwise(F.length(text))}
-    return docs.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left").select(
+    return keyed.alias("d").join(spans.alias("s"), F.col(f"d.{ROW}") == F.col(f"s.{ROW}"), "left").select(
         *(changed[c].cast(t).alias(c) if c in changed else F.col(f"d.`{c}`") for c, t in docs.dtypes)
     )
 
