@@ -2,8 +2,9 @@
 
 Candidates are found in every text by pattern.  Over the whole corpus, each
 candidate's hash is then counted by distinct repositories and owners: a value
-that several owners have is an example that people copy, a value that stays with
-one owner looks like a live credential.
+that many owners have written into texts of their own is an example that people
+copy.  A value that stays with few owners looks like a live credential, and so does
+one that spread only because the passage around it was copied.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORD = re.compile(r"pass|secret|token|api", re.ASCII | re.IGNORECASE)
 MIN_ASSIGNED = 6
-# A value that this many owners have is a copied example.
-EXAMPLE_OWNERS = 2
-FINDING = "struct<kind:int,start:int,end:int,value:bigint>"
+# A value that this many owners have in different surroundings is a copied example.
+EXAMPLE_OWNERS = 5
+# Characters on either side of a value that tell its surroundings.
+SURROUNDING = 32
+FINDING = "struct<kind:int,start:int,end:int,value:bigint,before:bigint,after:bigint>"
 REDACTED = "[secret]"
 
 
@@ -47,22 +50,36 @@ def _value_hash(value: str) -> int:
     return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _surroundings(text: str, start: int, end: int) -> tuple[int, int]:
+    """Hashes of the words before and after a candidate; at an end of the text the other side stands for both."""
+    before, after = (" ".join(part.lower().split()) for part in (text[max(0, start - SURROUNDING) : start], text[end : end + SURROUNDING]))
+    return _value_hash(before or after), _value_hash(after or before)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64())]))
+    places, hashes = ("kind", "start", "end"), ("value", "before", "after")
+    kind = pa.list_(pa.struct([*((c, pa.int32()) for c in places), *((c, pa.int64()) for c in hashes)]))
     for batch in text_slices(batches, "text"):
         found = [
-            [{"kind": k, "start": a, "end": b, "value": _value_hash(v)} for a, k, b, v in find_secrets(text or "")]
+            [dict(zip((*places, *hashes), (k, a, b, _value_hash(v), *_surroundings(text, a, b)), strict=True)) for a, k, b, v in find_secrets(text or "")]
             for text in batch.column("text").to_pylist()
         ]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "repository", "owner")), pa.array(found, kind)], ["id", "repository", "owner", "found"])
 
 
+def _independent(each: DataFrame, side: str) -> DataFrame:
+    """Owners of each value, where all who have it in the same surroundings count as one."""
+    first = each.groupBy(F.col("f.value").alias("value"), f"f.{side}").agg(F.min(F.coalesce("owner", F.lit(""))).alias("owner"))
+    return first.groupBy("value", "owner").agg(F.lit(1)).groupBy("value").agg(F.count("*").alias(side))
+
+
 def scan_secrets(docs: DataFrame, id_column: str, text_column: str, repository_column: str, owner_column: str) -> DataFrame:
     """(id, found) for every row: its candidates in order, each with kind, start, end, owners, repositories and live.
 
     Positions count code points, ``end`` is exclusive.  ``live`` is true for a
-    value that fewer than EXAMPLE_OWNERS distinct owners have; a missing owner or
-    repository counts as one of its own.  Null and empty texts have no
+    value that fewer than EXAMPLE_OWNERS distinct owners have in surroundings of their
+    own, both before and after it; a missing owner or repository counts as one of its
+    own.  Null and empty texts have no
     candidates, repeated rows each get a result, other columns are ignored.
     """
     names = {"id": id_column, "text": text_column, "repository": repository_column, "owner": owner_column}
@@ -79,13 +96,15 @@ def scan_secrets(docs: DataFrame, id_column: str, text_column: str, repository_c
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    spread = spread.join(_independent(each, "before"), "value").join(_independent(each, "after"), "value")
+    live = F.least("before", "after") < EXAMPLE_OWNERS
     judged = (
-        each.select("row", "f.*")
+        each.select("row", "f.kind", "f.start", "f.end", "f.value")
         .join(spread, "value")
         .groupBy("row")
         .agg(
             F.sort_array(
-                F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", (F.col("owners") < EXAMPLE_OWNERS).alias("live")))
+                F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", live.alias("live")))
             ).alias("found")
         )
     )
