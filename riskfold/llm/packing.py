@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,12 +102,11 @@ def _cutter(definition: str, size: int, end_id: int) -> Callable:
 
 
 def _packer(size: int) -> Callable:
-    def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["length", "id", "start"], ascending=[False, True, True])
-        windows, offsets = best_fit(pieces["length"].tolist(), size)
-        pieces["sequence_id"] = np.array(windows, np.int64) + (int(key[0]) << 32)
-        pieces["offset"] = np.array(offsets, np.int64)
-        return pieces.drop(columns="packing_group")
+    def pack(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("length", "descending"), ("id", "ascending"), ("start", "ascending")]).drop_columns("packing_group")
+        windows, offsets = best_fit(pieces.column("length").to_pylist(), size)
+        sequences = np.array(windows, np.int64) + (key[0].as_py() << 32)
+        return pieces.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets, pa.int64()))
 
     return pack
 
@@ -123,10 +121,12 @@ def pack_documents(docs: DataFrame, definition: str, id_column: str, text_column
     and an empty table gives no pieces.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    groups = -(-docs.count() // GROUP_ROWS) or 1
+    # A piece holds a document's end or at least ``size`` bytes, which bounds their number.
+    most = rows.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / size).first()[0]
+    groups = int(most) // GROUP_ROWS + 1
     pieces = rows.mapInArrow(_cutter(definition, size, end_id), PIECES)
     return (
         pieces.withColumn("packing_group", F.expr(f"pmod(xxhash64(id, start, ids_crc32), {groups})"))
         .groupBy("packing_group")
-        .applyInPandas(_packer(size), PACKED)
+        .applyInArrow(_packer(size), PACKED)
     )

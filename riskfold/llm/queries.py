@@ -88,7 +88,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents; a fifth of them, by a hash of the id, is held out of training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = _table(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), "doc_id", "text", labels).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
