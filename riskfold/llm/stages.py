@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import contamination, ngram_join, packing, quality, secret_scan
-from riskfold.llm.tables import stored
+from riskfold.llm.tables import passing_tables, stored
 from riskfold.llm.tokens import tokenizer_json
 
 
@@ -18,8 +18,9 @@ ROW = "row_key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Number the rows, as ids may be missing or repeated; stored, so that a row keeps its number."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """Give every row a key: its id, or a number where ids are missing or repeated; stored, so that a row keeps its number."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return docs.withColumn(ROW, F.col("doc_id")) if rows == ids else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates: five-word shingles, similarity 0.8."""
     keyed = _keyed(docs)
-    groups = stored(ngram_join.similar_documents(keyed, ROW, "text", size=5, percent=80).select(F.col("id").alias(ROW), "component_id"))
+    with passing_tables(spark):
+        groups = ngram_join.similar_documents(keyed, ROW, "text", size=5, percent=80)
+        groups = stored(groups.select(F.col("id").alias(ROW), "component_id"), keep=True)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     kept = keyed.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
     return keyed.join(kept, ROW, "left_semi").drop(ROW)
