@@ -25,7 +25,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drop the rows whose number is an id in ``rejected``."""
-    return keyed.join(rejected.select(F.col("id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+    return keyed.join(_decided(rejected.select(F.col("id").alias(ROW)).distinct()), ROW, "left_anti").drop(ROW)
+
+
+def _decided(rows: DataFrame) -> DataFrame:
+    """Decisions grow with the documents, so that they are never broadcast."""
+    return rows.hint("merge")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
         groups = stored(groups.select(F.col("id").alias(ROW), "component_id"), keep=True)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     kept = keyed.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return keyed.join(kept, ROW, "left_semi").drop(ROW)
+    return keyed.join(_decided(kept), ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +66,7 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     spans = found.select(F.col("id").alias(ROW), live.alias("live_spans")).where("size(live_spans) > 0")
     text = F.when(F.col("s.live_spans").isNull(), F.col("d.text")).otherwise(secret_scan.redact(F.col("d.text"), F.col("s.live_spans")))
     changed = {"text": text, "n_chars": F.when(F.col("s.live_spans").isNull(), F.col("d.n_chars")).otherwise(F.length(text))}
-    return keyed.alias("d").join(spans.alias("s"), F.col(f"d.{ROW}") == F.col(f"s.{ROW}"), "left").select(
+    return keyed.alias("d").join(_decided(spans.alias("s")), F.col(f"d.{ROW}") == F.col(f"s.{ROW}"), "left").select(
         *(changed[c].cast(t).alias(c) if c in changed else F.col(f"d.`{c}`") for c, t in docs.dtypes)
     )
 
