@@ -51,9 +51,9 @@ class RiskConfig:
     new_customer_orders: int = 10
     new_customer_spend: Decimal = Decimal("2000")
 
-    # Time-bucket widths used to split one customer's history across tasks.
+    # Stretches of time that split one customer's history across tasks.
     window_bucket_hours: int = 24
-    rolling_bucket_hours: int = 24
+    slot_minutes: int = 10
 
     def with_thresholds(self, medium, high, critical) -> RiskConfig:
         return dataclasses.replace(

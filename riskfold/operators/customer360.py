@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
 
 def customer_segment_sql(spent: str, orders: str) -> str:
     return (
@@ -17,19 +17,6 @@ def activity_score_sql(orders: str, spent: str) -> str:
     return f"CAST(least(CAST(100 AS DECIMAL(38,6)), CAST(CAST({orders} AS DECIMAL(20,0)) * 4 + {spent} / 100 AS DECIMAL(38,6))) AS DOUBLE)"
 
 
-def customer_segment(total_spent: Column, total_orders: Column) -> Column:
-    return (
-        F.when((total_spent >= 2000) & (total_orders >= 5), "premium")
-        .when((total_spent >= 500) & (total_orders >= 2), "regular")
-        .otherwise("new")
-    )
-
-
-def activity_score(total_orders: Column, total_spent: Column) -> Column:
-    exact = total_orders.cast("decimal(20,0)") * 4 + total_spent / 100
-    return F.least(F.lit(100).cast("decimal(38,6)"), exact.cast("decimal(38,6)")).cast("double")
-
-
 def _filled(c: str) -> str:
     return f"CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN 1 ELSE 0 END"
 
@@ -43,6 +30,18 @@ def customer_metrics(profiles: DataFrame, stg_orders: DataFrame) -> DataFrame:
     history is still reduced before the shuffle.  Lines of customers without
     a profile fall away in the left join.
     """
+    totals = stg_orders.sparkSession.sql(
+        """SELECT customer_id, count(DISTINCT cart_id) AS total_orders, sum(line_total) AS total_spent,
+          avg(line_total) AS avg_order_value, count(DISTINCT product_id) AS total_products,
+          sum(CAST(quantity AS BIGINT)) AS total_quantity, count(DISTINCT product_category) AS unique_categories
+        FROM {orders} GROUP BY customer_id""",
+        orders=stg_orders,
+    )
+    return metrics_of_totals(profiles, totals)
+
+
+def metrics_of_totals(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+    """The Customer 360 table from every profile and the order totals of those who have any."""
     completeness = " + ".join(_filled(c) for c in ("p.full_name", "p.email", "p.phone", "p.city", "p.country"))
     return profiles.sparkSession.sql(
         f"""SELECT customer_id, full_name, email, age, country, total_orders, total_spent, avg_order_value,
@@ -60,11 +59,7 @@ def customer_metrics(profiles: DataFrame, stg_orders: DataFrame) -> DataFrame:
             CAST(coalesce(a.total_quantity, 0) AS BIGINT) AS total_quantity,
             CAST(coalesce(a.unique_categories, 0) AS BIGINT) AS unique_categories,
             ({completeness}) / 5.0D AS completeness
-          FROM {{profiles}} p LEFT JOIN (
-            SELECT customer_id, count(DISTINCT cart_id) AS total_orders, sum(line_total) AS total_spent,
-              avg(line_total) AS avg_order_value, count(DISTINCT product_id) AS total_products,
-              sum(CAST(quantity AS BIGINT)) AS total_quantity, count(DISTINCT product_category) AS unique_categories
-            FROM {{orders}} GROUP BY customer_id) a ON a.customer_id = p.customer_id)""",
+          FROM {{profiles}} p LEFT JOIN {{totals}} a ON a.customer_id = p.customer_id)""",
         profiles=profiles,
-        orders=stg_orders,
+        totals=totals,
     )

@@ -113,11 +113,6 @@ def line_total_sql(price: str, quantity: str, discount_pct: str) -> str:
     return f"CAST(round({price} * {quantity} * (100 - {discount_pct}) / 100, 2) AS DECIMAL(10,2))"
 
 
-def line_total(price: Column, quantity: Column, discount_pct: Column) -> Column:
-    exact = price * quantity * (F.lit(100) - discount_pct) / F.lit(100)
-    return F.round(exact, 2).cast("decimal(10,2)")
-
-
 def explode_cart_lines(carts: DataFrame, *carry: str) -> DataFrame:
     """One row per product of each cart, by list position, with defaults for missing values.
 

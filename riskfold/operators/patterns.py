@@ -18,7 +18,7 @@ from riskfold.functions.timecols import (
     MICROS_PER_MINUTE,
     epoch_micros,
 )
-from riskfold.operators.windows import previous_rows, trailing_count
+from riskfold.operators.windows import previous_rows, trailing_counts
 
 
 def _with_micros(tx: DataFrame) -> DataFrame:
@@ -86,10 +86,8 @@ def daily_velocity(customers: DataFrame, tx: DataFrame) -> DataFrame:
 
 def burst_pattern(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Most transactions of a customer inside any trailing hour, and whether that reaches three."""
-    width = cfg.burst_window_minutes * MICROS_PER_MINUTE
-    bucket = max(cfg.window_bucket_hours * MICROS_PER_HOUR, width)
-    counted = trailing_count(_with_micros(tx.select("customer_id", "ts")), "customer_id", "_us", width, bucket, "_n")
-    return counted.groupBy("customer_id").agg(F.max("_n").alias("max_in_hour")).select(
+    counted = trailing_counts(tx, "customer_id", "ts", cfg.burst_window_minutes * MICROS_PER_MINUTE, cfg.slot_minutes * MICROS_PER_MINUTE)
+    return counted.groupBy("customer_id").agg(F.max("n").alias("max_in_hour")).select(
         "customer_id",
         F.col("max_in_hour").cast("long").alias("max_in_hour"),
         (F.col("max_in_hour") >= cfg.burst_min_transactions).alias("burst"),
@@ -99,7 +97,7 @@ def burst_pattern(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 def rolling_velocity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Most transactions of a customer inside any trailing 24 hours, across midnight."""
     counted = rolling_counts(tx, cfg)
-    return counted.groupBy("customer_id").agg(F.max("_n").alias("max_in_24h")).select(
+    return counted.groupBy("customer_id").agg(F.max("n").alias("max_in_24h")).select(
         "customer_id",
         F.col("max_in_24h").cast("long").alias("max_in_24h"),
         (F.col("max_in_24h") >= cfg.rolling_min_transactions).alias("high_velocity"),
@@ -107,19 +105,17 @@ def rolling_velocity(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
 
 
 def rolling_counts(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Every transaction with ``_n``, the customer's transactions in the trailing 24 hours, and ``_us``."""
-    width = cfg.rolling_window_hours * MICROS_PER_HOUR
-    bucket = max(cfg.rolling_bucket_hours * MICROS_PER_HOUR, width)
-    return trailing_count(_with_micros(tx.select("customer_id", "ts")), "customer_id", "_us", width, bucket, "_n")
+    """Each time a customer paid at, with ``n``, their transactions in the trailing 24 hours."""
+    return trailing_counts(tx, "customer_id", "ts", cfg.rolling_window_hours * MICROS_PER_HOUR, cfg.slot_minutes * MICROS_PER_MINUTE)
 
 
 def velocity_alerts(tx: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """First time each customer reaches the rolling-velocity threshold, with the greatest count."""
     counted = rolling_counts(tx, cfg)
-    hit = F.col("_n") >= cfg.rolling_min_transactions
+    hit = F.col("n") >= cfg.rolling_min_transactions
     return (
         counted.groupBy("customer_id")
-        .agg(F.min(F.when(hit, F.col("ts"))).alias("first_alert_ts"), F.max("_n").alias("max_in_24h"))
+        .agg(F.min(F.when(hit, F.col("ts"))).alias("first_alert_ts"), F.max("n").alias("max_in_24h"))
         .where(F.col("first_alert_ts").isNotNull())
         .select("customer_id", "first_alert_ts", F.col("max_in_24h").cast("long").alias("max_in_24h"))
     )

@@ -1,17 +1,14 @@
 """Per-customer analytic windows that stay parallel when one customer owns a large share of rows.
 
 A plain ``Window.partitionBy(customer)`` sends a customer's whole history to
-one task.  Here each history is cut into fixed time buckets and every bucket
-is a window partition of its own.  The few rows a bucket needs from before
-its start travel along as context rows:
+one task.  Here each history is cut into fixed stretches of time, and every
+stretch is a window partition of its own:
 
-* for a trailing time frame of width ``w``, the rows of the previous bucket
-  that lie within ``w`` of the boundary;
-* for the previous ``k`` rows, the last ``k`` rows before the bucket, found
-  from a small table of each bucket's last ``k`` rows.
+* trailing counts are differences of running totals over short slots;
+* for the previous ``k`` rows, each bucket gets the last ``k`` rows before it as
+  context rows, found from a small table of each bucket's last ``k`` rows.
 
-Context rows are dropped after the window, so results equal those of one
-window over the whole history.
+Results equal those of one window over the whole history.
 """
 
 from __future__ import annotations
@@ -19,31 +16,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.functions.timecols import epoch_micros
+
 _BUCKET = "_bucket"
 _CTX = "_context"
 
 
-def trailing_count(df: DataFrame, key: str, micros: str, width_us: int, bucket_us: int, out: str) -> DataFrame:
-    """Adds ``out``: the rows of the same ``key`` with time in ``(t - width, t]``, the row included.
+def trailing_counts(df: DataFrame, key: str, time: str, width_us: int, slot_us: int) -> DataFrame:
+    """(key, time, n) for every distinct ``time`` of a key: its rows in ``(t - width, t]``.
 
-    ``micros`` is an integral time column; rows with equal times all count.
-    ``bucket_us`` must be at least ``width_us``.  Each row lands in its own
-    bucket and, when it lies within ``width`` of the bucket's end, also in the
-    next one as a context row, in one pass over the input.
+    The rows up to a time are a running total over slots of ``slot_us`` plus the
+    slot's own rows up to then, and a trailing count is the difference of two
+    such totals.  So a task holds one slot of a key, or one row for each of its
+    slots, but never a whole window, however many rows the key has in it.
     """
-    if bucket_us < width_us:
-        raise ValueError("bucket width must cover the trailing frame")
-    t = F.col(micros)
-    b = F.floor(t / F.lit(bucket_us)).cast("long")
-    near_end = t > (b + 1) * F.lit(bucket_us) - F.lit(width_us)
-    placements = F.array(
-        F.struct(b.alias(_BUCKET), F.lit(False).alias(_CTX)),
-        F.when(near_end, F.struct((b + 1).alias(_BUCKET), F.lit(True).alias(_CTX))),
-    )
-    placed = df.select("*", F.inline(F.array_compact(placements)))
-    w = Window.partitionBy(key, _BUCKET).orderBy(t).rangeBetween(-(width_us - 1), 0)
-    counted = placed.withColumn(out, F.count(F.lit(1)).over(w))
-    return counted.where(~F.col(_CTX)).drop(_BUCKET, _CTX)
+    times = df.groupBy(key, time).agg(F.count(F.lit(1)).alias("n")).withColumn("_at", epoch_micros(F.col(time)))
+    end = F.struct(F.col("_at").alias("_mark"), F.col("n").alias("_rows"), F.lit(1).alias("_sign"))
+    start = F.struct((F.col("_at") - width_us).alias("_mark"), F.lit(0).cast("long").alias("_rows"), F.lit(-1).alias("_sign"))
+    marks = times.select(key, time, F.inline(F.array(end, start))).withColumn("_slot", F.floor(F.col("_mark") / slot_us))
+    so_far = Window.partitionBy(key, "_slot").orderBy("_mark").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = marks.groupBy(key, "_slot").agg(F.sum("_rows").alias("_rows")).select(key, "_slot", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    up_to = marks.withColumn("_inside", F.sum("_rows").over(so_far)).join(slots, [key, "_slot"])
+    return up_to.groupBy(key, time).agg(F.sum(F.col("_sign") * (F.col("_before") + F.col("_inside"))).alias("n"))
 
 
 def previous_rows(

@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import json
 import time
+import zlib
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.config import DEFAULT, RiskConfig
-from riskfold.operators import contracts, customer360, ingest, marts, quality, quarantine, scoring, staging
+from riskfold.operators import contracts, customer360, ingest, marts, monitoring, quality, quarantine, scoring, staging
 from riskfold.operators.masking import MaskingPolicy, mask_customers
+from riskfold.schemas import TASK_RUNS
 from riskfold.session import new_location
 from riskfold.sources.tables import Sources, read_table, write_table
 
@@ -73,7 +76,11 @@ class DailyRun:
         return sum(write_table(df, self.table_path(name)) for name, df in tables.items())
 
     def _record(self, step: str, status: str, rows: int | None, details: dict | None = None) -> None:
-        record = json.dumps({"step": step, "status": status, "rows_written": rows, "details": details or {}}, default=str)
+        details = details or {}
+        ended = datetime.now(UTC).replace(tzinfo=None)
+        attempt = {"ended_at": ended.isoformat(), "duration_sec": details.get("duration_sec"), "rows": rows, "status": status}
+        attempts = [*self.recorded().get(step, {}).get("attempts", []), attempt]
+        record = json.dumps({"step": step, "status": status, "rows_written": rows, "details": details, "attempts": attempts}, default=str)
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.location}/steps/{step}"
         )
@@ -87,6 +94,22 @@ class DailyRun:
         records = [json.loads(r.value) for r in lines]
         return {r["step"]: r for r in records}
 
+    def task_runs(self) -> DataFrame:
+        """This run's step attempts, in the columns of a scheduler's task log."""
+        run_id, rows = zlib.crc32(self.location.encode()), []
+        for step, record in self.recorded().items():
+            for number, a in enumerate(record.get("attempts", []), 1):
+                seconds = a["duration_sec"] or 0.0
+                started = datetime.fromisoformat(a["ended_at"]) - timedelta(seconds=seconds)
+                state = "success" if a["status"] == "done" else a["status"]
+                task = (run_id << 16) + (STEPS.index(step) << 8) + number
+                rows.append((task, run_id, "daily_risk_run", step, number, started, seconds / 60, a["rows"], state))
+        return self.spark.createDataFrame(rows, TASK_RUNS)
+
+    def summary(self) -> DataFrame:
+        """This run by step: attempts, duration, rows and outcome."""
+        return monitoring.daily_run_summary(self.task_runs())
+
     def _publish_kept(self, name: str, checked: DataFrame) -> int:
         """Publish the rows without a reason as ``name``; store the others whole, with their reasons."""
         self._publish({f"checked_{name}": checked})
@@ -123,7 +146,9 @@ class DailyRun:
             quality.customer_completeness(self.table("raw_customers")),
             quality.transaction_integrity(self.table("raw_orders")),
         )
-        gate = quality.quality_gate(checks).first().asDict()
+        result = quality.quality_gate(checks)
+        gate = result.first().asDict()
+        gate["advice"] = quality.quality_recommendations(result, checks).first().asDict()
         ok = gate["can_continue"] or self.gate == "report"
         return ("done" if ok else "failed"), None, gate
 
@@ -140,8 +165,12 @@ class DailyRun:
         if metrics.isEmpty():
             raise ValueError("customer metrics are empty; nothing to score")
         tx = ingest.captured_transactions(self.src.payments)
-        scored = scoring.score_history(metrics, tx, self.cfg)
-        return "done", self._publish({"fraud_scores": scoring.fraud_scores_table(scored, self.cfg)}), {}
+        # Scores, alerts and figures of the run all come from one scoring.
+        self._publish({"scored_customers": scoring.score_history(metrics, tx, self.cfg)})
+        scored = self.table("scored_customers")
+        rows = self._publish({"fraud_scores": scoring.fraud_scores_table(scored, self.cfg)})
+        alerts = self._publish({"fraud_alerts": scoring.fraud_alerts(scored, self.cfg)})
+        return "done", rows, {"alerts": alerts, "metrics": scoring.fraud_metrics(scored).first().asDict()}
 
     def _marts(self):
         metrics, scores = self.table("stg_customer_metrics"), self.table("fraud_scores")
@@ -163,7 +192,7 @@ class DailyRun:
         """Makes every table published so far readable by name from ``spark.sql``."""
         names = []
         for name in ("raw_customers", "raw_orders", "stg_customer_profiles", "stg_orders", "stg_customer_metrics",
-                     "fraud_scores", "customer_segmentation", "fraud_analytics", "high_value_customers"):
+                     "fraud_scores", "fraud_alerts", "customer_segmentation", "fraud_analytics", "high_value_customers"):
             try:
                 self.table(name).createOrReplaceTempView(prefix + name)
             except AnalysisException:

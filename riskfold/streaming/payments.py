@@ -104,8 +104,8 @@ def raise_velocity_alerts(stream: DataFrame, root: str, checkpoint: str, cfg: Ri
         touched = captured(new).select("customer_id").distinct()
         counted = patterns.rolling_counts(captured(known).join(touched, "customer_id", "left_semi"), cfg)
         found = counted.groupBy("customer_id").agg(
-            F.min(F.when(F.col("_n") >= cfg.rolling_min_transactions, F.col("ts"))).alias("found_ts"),
-            F.max("_n").cast("long").alias("found_max"),
+            F.min(F.when(F.col("n") >= cfg.rolling_min_transactions, F.col("ts"))).alias("found_ts"),
+            F.max("n").cast("long").alias("found_max"),
         )
         before = current_rows(spark, f"{root}/state", ["customer_id"], before=batch_id)
         if before is None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.functions import masking, text
-from riskfold.operators import customer360, ingest, monitoring, quality
+from riskfold.operators import ingest, monitoring, quality
 from riskfold.operators.ranking import global_tiles
 
 
@@ -49,11 +49,6 @@ def test_parse_iso_date(spark):
     assert got == [date(1996, 5, 30), None, None, None, None, None]
 
 
-def test_line_total_rounds_half_up(spark):
-    df = spark.createDataFrame([(Decimal("9.99"), 3, Decimal("12.35"))], "p decimal(10,2), q int, d decimal(5,2)")
-    assert df.select(ingest.line_total(F.col("p"), F.col("q"), F.col("d")).alias("t")).first().t == Decimal("26.27")
-
-
 def test_region_lookup_is_exact(spark):
     customers = spark.createDataFrame([(1, "Canada"), (2, "CANADA"), (3, "")], "customer_id bigint, country string")
     regions = spark.createDataFrame([("Canada", "NORTH_AMERICA")], "country string, region string")
@@ -61,17 +56,6 @@ def test_region_lookup_is_exact(spark):
     assert got == {1: "NORTH_AMERICA", 2: "OTHER", 3: "OTHER"}
 
 
-def test_segments_and_activity(spark):
-    rows = [(Decimal("2000"), 5), (Decimal("1999.99"), 5), (Decimal("500"), 2), (Decimal("9000"), 1), (Decimal("250"), 3), (Decimal("1"), 25)]
-    df = spark.createDataFrame(rows, "spent decimal(20,2), orders bigint")
-    out = df.select(
-        customer360.customer_segment(F.col("spent"), F.col("orders")).alias("s"),
-        customer360.activity_score(F.col("orders"), F.col("spent")).alias("a"),
-    ).collect()
-    assert [r.s for r in out] == ["premium", "regular", "regular", "new", "new", "new"]
-    assert out[4].a == 14.5 and out[5].a == 100.0
-
-
 @pytest.mark.parametrize("n", [1, 4, 5, 7, 13])
 def test_distributed_quintiles_equal_ntile(spark, n):
     # Ties on the first key force the id to decide the order.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskfold.config import DEFAULT
 from riskfold.functions.timecols import MICROS_PER_HOUR, epoch_micros
 from riskfold.operators import patterns
-from riskfold.operators.windows import previous_rows, trailing_count
+from riskfold.operators.windows import previous_rows, trailing_counts
 
 
 def history(n_customers=4, per_customer=60, seed=3):
@@ -33,14 +33,14 @@ def brute_trailing(rows, width):
     return out
 
 
-def test_trailing_count_matches_brute_force(spark):
+def test_trailing_counts_match_brute_force(spark):
     rows = history()
     df = spark.createDataFrame(rows, "payment_id bigint, customer_id bigint, ts timestamp_ntz, amount double, lat double, lon double")
-    df = df.withColumn("_us", epoch_micros(F.col("ts")))
-    width = MICROS_PER_HOUR
-    for bucket in (MICROS_PER_HOUR, 3 * MICROS_PER_HOUR, 24 * MICROS_PER_HOUR):
-        got = {r.payment_id: r.n for r in trailing_count(df, "customer_id", "_us", width, bucket, "n").collect()}
-        assert got == brute_trailing(rows, timedelta(hours=1))
+    expected = brute_trailing(rows, timedelta(hours=1))
+    for slot in (MICROS_PER_HOUR // 60, MICROS_PER_HOUR, 24 * MICROS_PER_HOUR):
+        found = trailing_counts(df, "customer_id", "ts", MICROS_PER_HOUR, slot).collect()
+        assert {(r.customer_id, r.ts): r.n for r in found} == {(c, t): expected[pid] for pid, c, t, *_ in rows}
+        assert len(found) == len({r[1:3] for r in rows})
 
 
 def test_previous_rows_match_sorted_history(spark):
