@@ -28,6 +28,25 @@ def test_report_mode_runs_every_step(uninterrupted):
     assert statuses["contract_suite"] in ("done", "failed")
 
 
+def test_a_run_keeps_its_alerts_figures_and_advice(spark, data_root, uninterrupted):
+    run, _ = uninterrupted
+    records = run.recorded()
+    figures = records["scoring"]["details"]["metrics"]
+    assert figures == jobs.fraud_metrics(spark, f"{data_root}/sf0.001").first().asDict()
+    assert run.table("fraud_alerts").count() == records["scoring"]["details"]["alerts"] == figures["high_risk_customers"]
+    assert records["quality_gate"]["details"]["advice"]["recommendations"]
+
+
+def test_a_run_is_summarised_like_the_schedulers_log(uninterrupted):
+    run, _ = uninterrupted
+    run._record("scoring", "failed", None, {"duration_sec": 60.0})
+    run._record("scoring", "done", 5, {"duration_sec": 30.0})
+    found = {r.task_id: r for r in run.summary().collect()}
+    assert set(found) == set(STEPS) and len({(r.run_id, r.run_started_at) for r in found.values()}) == 1
+    assert (found["scoring"].attempts, found["scoring"].records_processed, found["scoring"].state) == (3, 5, "success")
+    assert found["scoring"].duration_minutes > 1.5 and found["quality_gate"].records_processed is None
+
+
 def test_resumed_run_publishes_the_same_tables(spark, data_root, uninterrupted):
     full, _ = uninterrupted
     location = new_location(spark, "test-runs")

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskfold.operators import quarantine
-from riskfold.plans import daily_run, jobs
+from riskfold.plans import daily_run, jobs, refresh
 from riskfold.plans.refresh import PublishedTables
 from riskfold.schemas import CARTS, COUNTRY_REGIONS, PAYMENTS, SHOP_USERS
 from riskfold.session import new_location
@@ -67,6 +67,30 @@ def test_an_update_equals_a_full_build(spark, data_root):
     assert _same(tables.table("customer_segmentation"), jobs.customer_segmentation(spark, folder))
 
 
+def test_a_small_landing_writes_only_its_slices(spark, tmp_path):
+    regions = spark.createDataFrame([("Peru", "SOUTH_AMERICA")], COUNTRY_REGIONS)
+    no_payments = spark.createDataFrame([], PAYMENTS)
+    root = f"file://{tmp_path}/published"
+    tables = PublishedTables(spark, root, regions, slices=16)
+    people = [_user(i, f"u{i}@x.test", T0) for i in range(40)]
+    tables.update(spark.createDataFrame(people, SHOP_USERS), spark.createDataFrame([_cart(i, i, 2500, T0) for i in range(40)], CARTS), no_payments)
+
+    def files(name):
+        return {f for f in (tmp_path / "published" / "tables" / name).rglob("*.parquet")}
+
+    before = {name: files(name) for name in refresh.SLICED}
+    landing = spark.createDataFrame([_user(7, "none", T1)], SHOP_USERS), spark.createDataFrame([], CARTS), no_payments
+    # The update stops once it is finished but before its slices are in place; the next reader puts them there.
+    put, tables._put_in_place = tables._put_in_place, lambda version: None
+    tables.update(*landing)
+    assert {name: files(name) for name in refresh.SLICED} == before
+    tables._put_in_place = put
+    for name in ("stg_customer_metrics", "high_value_customers", "fraud_analytics", "customer_segmentation"):
+        assert sorted(r.customer_id for r in tables.table(name).collect()) == [i for i in range(40) if i != 7], name
+    for name, old in before.items():
+        assert len({f.parent for f in old ^ files(name)}) == 1, name
+
+
 def test_reasons_of_rows_set_aside(spark):
     customers = quarantine.check_customers(spark.createDataFrame([(1, 17), (2, 18), (3, 120), (4, 121), (5, None)], "customer_id long, age int"))
     assert {r.customer_id: r.reasons for r in customers.collect()} == {1: ["age"], 2: [], 3: [], 4: ["age"], 5: ["age"]}
