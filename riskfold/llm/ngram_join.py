@@ -125,7 +125,7 @@ def frequent_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _describe(size: int, percent: int, frequent) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 4 << 20):
             sizes, sets, found = [], [], []
             for ngrams, weights in _ngram_sets(batch.column("text"), size, known, counts):
                 sizes.append(len(ngrams))

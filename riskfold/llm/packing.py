@@ -22,7 +22,8 @@ from riskfold.llm.tokens import WordEncoder
 from riskfold.llm.words import text_slices
 
 GROUP_ROWS = 8192
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+CACHED_PIECES = 100_000
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
@@ -83,7 +84,7 @@ def best_fit(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
 
 def _cutter(definition: str, size: int, end_id: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = WordEncoder(definition, CACHED_PIECES)
         for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             tokens = np.diff(bounds)

@@ -31,13 +31,14 @@ def tokenizer_json(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes Arrow arrays of texts without special tokens; remembers pieces between batches."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int = CACHED_PIECES):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces: dict[str, list[int]] = {}
+        self.cached_pieces = cached_pieces
 
     def _word(self, word: str) -> list[int]:
         if not _PLAIN.fullmatch(word) or "<|" in word:
@@ -56,7 +57,7 @@ class WordEncoder:
 
         A null text counts as empty.
         """
-        if len(self.pieces) > CACHED_PIECES:
+        if len(self.pieces) > self.cached_pieces:
             self.pieces.clear()
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         bounds = lists.offsets.to_numpy().astype(np.int64)
