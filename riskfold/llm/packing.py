@@ -22,8 +22,8 @@ from riskfold.llm.tokens import WordEncoder
 from riskfold.llm.words import text_slices
 
 GROUP_ROWS = 8192
-SLICE_BYTES = 4 << 20
-CACHED_PIECES = 100_000
+SLICE_BYTES = 8 << 20
+CACHED_PIECES = 200_000
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
@@ -82,10 +82,10 @@ def best_fit(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
     return windows, offsets
 
 
-def _cutter(definition: str, size: int, end_id: int) -> Callable:
+def _cutter(definition: str, size: int, end_id: int, memory: float) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition, CACHED_PIECES)
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        encoder = WordEncoder(definition, int(CACHED_PIECES * memory))
+        for batch in text_slices(batches, "text", int(SLICE_BYTES * memory)):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             tokens = np.diff(bounds)
             pieces = -(-tokens // size)
@@ -113,12 +113,13 @@ def _packer(size: int) -> Callable:
     return pack
 
 
-def pack_documents(docs: DataFrame, definition: str, id_column: str, text_column: str, size: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, definition: str, id_column: str, text_column: str, size: int = 4096, end_id: int = 2, memory: float = 1.0) -> DataFrame:
     """Tokenize all texts and pack them; returns a row per piece: PACKED.
 
     ``definition`` is the tokenizer's JSON text; ``end_id`` follows each document,
     so that an empty or null text is one piece of one id.  ``start`` is where the
     piece starts in its document, ``offset`` where it starts in its sequence.
+    ``memory`` scales what a task holds at once; less costs time, not results.
     Rows that share an id are documents of their own.  Other columns are ignored,
     and an empty table gives no pieces.
     """
@@ -126,7 +127,7 @@ def pack_documents(docs: DataFrame, definition: str, id_column: str, text_column
     # A piece holds a document's end or at least ``size`` bytes, which bounds their number.
     most = rows.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / size).first()[0]
     groups = int(most) // GROUP_ROWS + 1
-    pieces = rows.mapInArrow(_cutter(definition, size, end_id), PIECES)
+    pieces = rows.mapInArrow(_cutter(definition, size, end_id, memory), PIECES)
     return (
         pieces.withColumn("packing_group", F.expr(f"pmod(xxhash64(id, start, ids_crc32), {groups})"))
         .groupBy("packing_group")
