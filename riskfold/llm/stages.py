@@ -74,4 +74,4 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into training sequences; returns a row per piece."""
     # The executors still hold memory from the stages before.
-    return packing.pack_documents(docs, tokenizer_json(), "doc_id", "text", memory=0.5).withColumnRenamed("id", "doc_id")
+    return packing.pack_documents(docs, tokenizer_json(), "doc_id", "text", memory=0.25).withColumnRenamed("id", "doc_id")
