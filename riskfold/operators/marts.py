@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskfold.operators.ranking import global_tiles
+from riskfold.operators.ranking import global_tiles, tile_by_bounds
 from riskfold.session import cut_lineage
 
 
@@ -46,9 +46,29 @@ def customer_segments(metrics: DataFrame, scores: DataFrame) -> DataFrame:
 def customer_segmentation(metrics: DataFrame, scores: DataFrame) -> DataFrame:
     """The segmentation mart: every customer's segments with frequency and monetary quintiles."""
     segments = customer_segments(metrics, scores)
+    return segments.join(frequency_monetary_quintiles(metrics), "customer_id", "left").select(_with_quintiles(segments))
+
+
+def _with_quintiles(segments: DataFrame) -> list[str]:
     at = segments.columns.index("value_tier") + 1
-    columns = [*segments.columns[:at], "frequency_score", "monetary_score", *segments.columns[at:]]
-    return segments.join(frequency_monetary_quintiles(metrics), "customer_id", "left").select(columns)
+    return [*segments.columns[:at], "frequency_score", "monetary_score", *segments.columns[at:]]
+
+
+# What each quintile ranks, as whole numbers: orders, and spend in cents.
+RANKED = {"frequency_score": "total_orders", "monetary_score": "CAST(total_spent * 100 AS BIGINT)"}
+
+
+def ranked_values(metrics: DataFrame, *keep: str) -> DataFrame:
+    """(measure, value, id) rows of every customer, besides the columns ``keep``."""
+    pairs = ", ".join(f"'{name}', {value}" for name, value in RANKED.items())
+    return metrics.selectExpr(*keep, "customer_id AS id", f"stack({len(RANKED)}, {pairs}) AS (measure, value)")
+
+
+def segments_with_bounds(segments: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The segmentation mart from ``customer_segments`` and the stored bounds of the quintiles, without a ranking."""
+    found = bounds.collect()  # four rows per quintile
+    tiles = {name: tile_by_bounds([b for b in found if b.measure == name], value, "customer_id") for name, value in RANKED.items()}
+    return segments.withColumns(tiles).select(_with_quintiles(segments))
 
 
 def _value_tier_sql(spent: str) -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskfold.operators import quarantine
+from riskfold.operators import contracts, quarantine
 from riskfold.plans import daily_run, jobs, refresh
 from riskfold.plans.refresh import PublishedTables
 from riskfold.schemas import CARTS, COUNTRY_REGIONS, PAYMENTS, SHOP_USERS
@@ -67,6 +67,31 @@ def test_an_update_equals_a_full_build(spark, data_root):
     assert _same(tables.table("customer_segmentation"), jobs.customer_segmentation(spark, folder))
 
 
+def test_checks_of_changed_slices_equal_a_full_check(spark, tmp_path):
+    regions = spark.createDataFrame([("Peru", "SOUTH_AMERICA")], COUNTRY_REGIONS)
+    no_payments = spark.createDataFrame([], PAYMENTS)
+    tables = PublishedTables(spark, f"file://{tmp_path}/published", regions, slices=8)
+
+    def checked():
+        found = tables.contract_results()
+        assert _same(found, contracts.run_contract({name: tables.table(name) for name in refresh.SLICED}))
+        assert found.count() == len(contracts.CONTRACT)
+        return {r.check_name: r.failures for r in found.where("NOT passed").collect()}
+
+    def slices():
+        return {f for f in (tmp_path / "published" / "tables" / refresh.FAILURES).rglob("*.parquet")}
+
+    # Made-up landings: customers 1 and 2 are too young, then customer 1 has a birthday and customer 2 loses the email.
+    young = [(*_user(i, f"u{i}@x.test", T0)[:6], 17 if i in (1, 2) else 30, *_user(i, "", T0)[7:]) for i in range(30)]
+    carts = spark.createDataFrame([_cart(i, i, 2500, T0) for i in range(30)], CARTS)
+    tables.update(spark.createDataFrame(young, SHOP_USERS), carts, no_payments)
+    assert checked() == {"accepted_range_stg_customer_metrics_age": 2}
+    before = slices()
+    tables.update(spark.createDataFrame([_user(1, "u1@x.test", T1), _user(2, "none", T1)], SHOP_USERS), spark.createDataFrame([], CARTS), no_payments)
+    assert checked() == {}
+    assert 1 <= len({f.parent for f in before ^ slices()}) <= 2
+
+
 def test_a_small_landing_writes_only_its_slices(spark, tmp_path):
     regions = spark.createDataFrame([("Peru", "SOUTH_AMERICA")], COUNTRY_REGIONS)
     no_payments = spark.createDataFrame([], PAYMENTS)
