@@ -38,14 +38,15 @@ def assign_shards(records: DataFrame, key_column: str, weights: Sequence[float],
     a slot.  Columns of ``records`` that bear one of the three names are replaced.
     """
     grown = [*weights, sum(weights) / len(weights) if new_weight is None else new_weight]
-    # Slots are counted in buckets of bounded size, so that no task orders a whole shard.
+    # Slots are counted in buckets of bounded size, so that no task orders a whole shard.  Buckets come from the
+    # whole record: many records may share a key, or have none.
     buckets = -(-records.count() // (ROWS_PER_BUCKET * len(weights))) or 1
     key = F.col(key_column)
     placed = records.drop("shard", "slot", "grown_shard").select(
         F.struct("*").alias("record"),
         rendezvous_shard(key, weights).alias("shard"),
         rendezvous_shard(key, grown).alias("grown_shard"),
-        F.pmod(F.xxhash64(key, F.lit("slot")), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("*", F.lit("slot")), F.lit(buckets)).alias("bucket"),
     )
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
