@@ -122,7 +122,8 @@ def judge_urls(pages: DataFrame, id_column: str, url_column: str, rules: DataFra
     # No more of a path than the longest rule has can decide anything; so few keys are left to look up.
     longest = rules.agg(F.max(F.length("path"))).first()[0] or 0
     located = located.withColumn("start", F.substring("path", 1, longest))
-    found = match_rules(located.select("host", F.col("start").alias("path")).distinct(), rules)
+    # Stored, the matches are an input of their own, so the join can divide the pages of a very common host.
+    found = cut_lineage(match_rules(located.select("host", F.col("start").alias("path")).distinct(), rules))
     return located.join(found.withColumnRenamed("path", "start"), ["host", "start"], "left").select(
         "id", "host", "path", "rule", F.coalesce("verdict", F.lit(otherwise)).alias("verdict")
     )
