@@ -1,6 +1,7 @@
 """Source profiling and the quality gate that decides whether a run may continue.
 
-Each profile is one fused aggregate over its table.  The checks, gate and
+Each profile is one fused aggregate over its table; its counts are listed apart, so that
+a job can take them while it writes the table.  The checks, gate and
 recommendations are projections of those one-row results; only the gate's
 single row reaches the driver, to stop the run.
 """
@@ -19,15 +20,19 @@ def _pct(count: str, total: str) -> Column:
     return F.coalesce(F.try_divide(F.col(count) * 100.0, F.col(total)), F.lit(0.0))
 
 
-def customer_completeness(raw_customers: DataFrame) -> DataFrame:
-    agg = raw_customers.agg(
+def customer_counts() -> list[Column]:
+    """What ``customer_completeness`` counts in the raw customers."""
+    return [
         F.count("*").alias("total_customers"),
         F.count_if(F.col("customer_id").isNull()).alias("missing_customer_id"),
         F.count_if(_missing("email")).alias("missing_email"),
         F.count_if(_missing("phone")).alias("missing_phone"),
         F.count_if(_missing("country")).alias("missing_country"),
-    )
-    return agg.select(
+    ]
+
+
+def completeness_of_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "total_customers",
         "missing_customer_id",
         "missing_email",
@@ -39,18 +44,27 @@ def customer_completeness(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def transaction_integrity(raw_orders: DataFrame) -> DataFrame:
-    """Profile of unit prices, quantities, dates and categories of the raw lines."""
+def customer_completeness(raw_customers: DataFrame) -> DataFrame:
+    return completeness_of_counts(raw_customers.agg(*customer_counts()))
+
+
+def line_counts() -> list[Column]:
+    """What ``transaction_integrity`` counts in the raw order lines."""
     c = F.col
-    return raw_orders.agg(
+    return [
         F.count("*").alias("total_lines"),
         F.count_if(c("price") <= 0).alias("nonpositive_price"),
         F.count_if(c("quantity") <= 0).alias("nonpositive_quantity"),
         F.count_if(c("created_at").isNull()).alias("null_created_at"),
         F.count_if(_missing("product_category")).alias("missing_category"),
         F.count_if(c("price") > 10000).alias("high_price"),
-        F.avg("price").cast("decimal(14,6)").alias("avg_price"),
-        F.max("price").alias("max_price"),
+    ]
+
+
+def transaction_integrity(raw_orders: DataFrame) -> DataFrame:
+    """Profile of unit prices, quantities, dates and categories of the raw lines."""
+    return raw_orders.agg(
+        *line_counts(), F.avg("price").cast("decimal(14,6)").alias("avg_price"), F.max("price").alias("max_price")
     )
 
 

@@ -5,7 +5,8 @@ Every run writes under its own run location: published tables go to
 ``<run>/steps/<step>``.  Starting a run again on the same location skips the
 steps already recorded, so a resumed run publishes the same tables as one
 that was never stopped.  Each step reads the tables of the steps before it,
-which also cuts the lineage between steps.
+which also cuts the lineage between steps.  Row counts and the figures that the
+quality gate judges are taken while the tables are written.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import contracts, customer360, ingest, marts, monitoring, quality, quarantine, scoring, staging
@@ -73,7 +74,12 @@ class DailyRun:
         return read_table(self.spark, self.table_path(name))
 
     def _publish(self, tables: dict[str, DataFrame]) -> int:
-        return sum(write_table(df, self.table_path(name)) for name, df in tables.items())
+        return sum(write_table(df, self.table_path(name))["rows"] for name, df in tables.items())
+
+    def _publish_profiled(self, name: str, df: DataFrame, counts: list[Column]) -> tuple[int, dict]:
+        """Publish a raw table; returns its rows and the counts that the quality gate needs."""
+        profile = write_table(df, self.table_path(name), counts)
+        return profile.pop("rows"), profile
 
     def _record(self, step: str, status: str, rows: int | None, details: dict | None = None) -> None:
         details = details or {}
@@ -110,12 +116,12 @@ class DailyRun:
         """This run by step: attempts, duration, rows and outcome."""
         return monitoring.daily_run_summary(self.task_runs())
 
-    def _publish_kept(self, name: str, checked: DataFrame) -> int:
-        """Publish the rows without a reason as ``name``; store the others whole, with their reasons."""
+    def _set_aside(self, name: str, checked: DataFrame) -> DataFrame:
+        """Store the rows with a reason, whole and with their reasons; returns the others."""
         self._publish({f"checked_{name}": checked})
         checked = self.table(f"checked_{name}")
         self._publish({f"quarantined_{name}": checked.where("size(reasons) > 0")})
-        return self._publish({name: checked.where("size(reasons) = 0").drop("reasons")})
+        return checked.where("size(reasons) = 0").drop("reasons")
 
     # Steps
     def _ingest_customers(self):
@@ -124,8 +130,9 @@ class DailyRun:
             raise ValueError("no user documents landed; the run stops")
         customers = mask_customers(ingest.load_raw_customers(users), self.masking)
         if self.set_aside:
-            return "done", self._publish_kept("raw_customers", quarantine.check_customers(customers)), {}
-        return "done", self._publish({"raw_customers": customers}), {}
+            customers = self._set_aside("raw_customers", quarantine.check_customers(customers))
+        rows, profile = self._publish_profiled("raw_customers", customers, quality.customer_counts())
+        return "done", rows, {"profile": profile}
 
     def _ingest_orders(self):
         carts = self.src.carts
@@ -135,17 +142,18 @@ class DailyRun:
         customers = self.table(f"{all_rows}raw_customers")
         orders = ingest.load_raw_orders(carts, customers, self.src.country_regions)
         if self.set_aside:
-            rows = self._publish_kept("raw_orders", quarantine.check_orders(orders, self.table("quarantined_raw_customers")))
-        else:
-            rows = self._publish({"raw_orders": orders})
+            orders = self._set_aside("raw_orders", quarantine.check_orders(orders, self.table("quarantined_raw_customers")))
+        rows, profile = self._publish_profiled("raw_orders", orders, quality.line_counts())
         summary = ingest.ingest_summary(self.src.shop_users, carts, customers, self.table(f"{all_rows}raw_orders"))
-        return "done", rows, summary.first().asDict()
+        return "done", rows, {**summary.first().asDict(), "profile": profile}
 
     def _quality_gate(self):
-        checks = quality.source_quality_checks(
-            quality.customer_completeness(self.table("raw_customers")),
-            quality.transaction_integrity(self.table("raw_orders")),
+        records = self.recorded()
+        customers, lines = (
+            self.spark.createDataFrame([tuple(profile.values())], ", ".join(f"{name} long" for name in profile))
+            for profile in (records[step]["details"]["profile"] for step in ("ingest_customers", "ingest_orders"))
         )
+        checks = quality.source_quality_checks(quality.completeness_of_counts(customers), lines)
         result = quality.quality_gate(checks)
         gate = result.first().asDict()
         gate["advice"] = quality.quality_recommendations(result, checks).first().asDict()

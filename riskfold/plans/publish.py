@@ -38,7 +38,7 @@ def publish_run_reports(run: DailyRun) -> DataFrame:
     Fails when the run has not stored its marts.
     """
     stored = [
-        (report.__name__, write_table(report(*map(run.table, tables)), f"{run.location}/reports/{report.__name__}"))
+        (report.__name__, write_table(report(*map(run.table, tables)), f"{run.location}/reports/{report.__name__}")["rows"])
         for report, *tables in REPORTS
     ]
     return run.spark.createDataFrame(stored, "report string, rows_written bigint")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.schemas import SOURCES
@@ -36,13 +38,14 @@ class Sources:
         raise AttributeError(name)
 
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Full refresh of the table at ``path``; returns the rows it now holds.
+def write_table(df: DataFrame, path: str, figures: Sequence[Column] = ()) -> dict:
+    """Full refresh of the table at ``path``; returns its ``rows`` and the aggregates ``figures`` by name.
 
-    The count comes from the written Parquet footers, so the plan runs once.
+    Both are observed while the rows are written, so nothing is read back.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *figures).write.mode("overwrite").parquet(path)
+    return seen.get
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskfold.operators import contracts
+from riskfold.operators import contracts, quality
 from riskfold.plans import jobs, publish
 from riskfold.plans.daily_run import STEPS, DailyRun, RunInterrupted, step_statuses
 from riskfold.session import new_location
@@ -37,6 +37,17 @@ def test_a_run_keeps_its_alerts_figures_and_advice(spark, data_root, uninterrupt
     assert records["quality_gate"]["details"]["advice"]["recommendations"]
 
 
+def test_the_gate_judges_what_was_counted_during_the_writes(spark, uninterrupted):
+    run, _ = uninterrupted
+    records = run.recorded()
+    customers, lines = run.table("raw_customers"), run.table("raw_orders")
+    for step, table, counts in (("ingest_customers", customers, quality.customer_counts()), ("ingest_orders", lines, quality.line_counts())):
+        assert records[step]["details"]["profile"] == table.agg(*counts).first().asDict()
+        assert records[step]["rows_written"] == table.count()
+    gate = quality.quality_gate(quality.source_quality_checks(quality.customer_completeness(customers), quality.transaction_integrity(lines)))
+    assert gate.first().asDict().items() <= records["quality_gate"]["details"].items()
+
+
 def test_a_run_is_summarised_like_the_schedulers_log(uninterrupted):
     run, _ = uninterrupted
     run._record("scoring", "failed", None, {"duration_sec": 60.0})
