@@ -291,6 +291,11 @@ FROM metrics m LEFT JOIN (
   SELECT customer_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts, list(ts ORDER BY ts) AS times
   FROM tx GROUP BY customer_id) t USING (customer_id)"""
 
+TRANSACTION_PAGES = _with(TRANSACTIONS_CTE) + """SELECT customer_id, page, count(*) AS txn_count, min(ts) AS first_ts, max(ts) AS last_ts,
+  list(ts ORDER BY ts) AS timestamps
+FROM (SELECT customer_id, ts, (row_number() OVER (PARTITION BY customer_id ORDER BY ts, payment_id) - 1) // 1000 AS page FROM tx)
+GROUP BY customer_id, page"""
+
 ROLLING_VELOCITY = _with(TRANSACTIONS_CTE) + f"""SELECT customer_id, max(n) AS max_in_24h, max(n) >= 5 AS high_velocity
 FROM ({_trailing_counts(24)}) GROUP BY customer_id"""
 

@@ -1,11 +1,8 @@
 """Clusters of customers linked through a shared phone number or card number.
 
-The links form a bipartite graph of customers and identity keys.  Its
-connected components are found by alternating min-label propagation:
-every key takes the smallest label of its customers, every customer the
-smallest label of its keys, until no label changes.  Both steps are
-grouped aggregates that combine map-side, so a key shared by very many
-customers never materialises all their pairs.
+Every customer is linked with the smallest customer that has the same key, so a
+key shared by very many customers gives one link for each of them and not one for
+each pair.  Clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -14,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.text import ascii_digits
+from riskfold.operators.components import connected_components
 from riskfold.operators.ingest import latest_user_documents
 from riskfold.session import cut_lineage
 
 MIN_PHONE_DIGITS = 7
 MIN_CARD_DIGITS = 12
-# Label changes are checked, and the lineage cut, after this many rounds.
-ROUNDS_PER_CHECK = 4
 
 
 def identity_links(shop_users: DataFrame) -> DataFrame:
@@ -37,28 +33,11 @@ def identity_links(shop_users: DataFrame) -> DataFrame:
     return latest.select(F.col("id").alias("customer_id"), F.explode(keys).alias("key"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(customer_id, label): the smallest customer id of each customer's component."""
-    links = cut_lineage(links.select("customer_id", "key").distinct())
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    while True:
-        previous = labels
-        for _ in range(ROUNDS_PER_CHECK):
-            key_label = links.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("label"))
-            labels = links.join(key_label, "key").groupBy("customer_id").agg(F.min("label").alias("label"))
-        labels = cut_lineage(labels)
-        changed = labels.join(previous.withColumnRenamed("label", "before"), "customer_id").where(
-            F.col("label") != F.col("before")
-        )
-        if changed.isEmpty():
-            return labels
-
-
 def shared_identity_clusters(shop_users: DataFrame) -> DataFrame:
     """Customers in clusters of two or more, with the cluster's smallest id and its size."""
-    labels = connected_components(identity_links(shop_users))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return (
-        labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
-        .select("customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))
-    )
+    links = cut_lineage(identity_links(shop_users))
+    # Stored, the smallest customers are an input of their own, so the join can divide a very common key.
+    smallest = cut_lineage(links.groupBy("key").agg(F.min("customer_id").alias("smallest")))
+    clusters = connected_components(links.join(smallest, "key").select("customer_id", "smallest"))
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    return clusters.join(sizes, "component").select(F.col("id").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")

@@ -8,7 +8,7 @@ serialise the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.config import DEFAULT, RiskConfig
@@ -55,6 +55,32 @@ def transaction_timeline(customers: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+# Transactions on one page of a timeline, and the stretch of time in which they are numbered together.
+PAGE_ROWS = 1000
+PAGE_SLOT = 10 * MICROS_PER_MINUTE
+
+
+def transaction_pages(tx: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The transaction times of each customer on numbered pages of ``page_rows``; only a customer's last is shorter.
+
+    No row or task holds a whole history: a transaction's position is the number
+    of the customer's transactions in earlier slots plus its place in its own.
+    """
+    slotted = tx.select("customer_id", "payment_id", "ts", F.floor(epoch_micros(F.col("ts")) / PAGE_SLOT).alias("slot"))
+    earlier = Window.partitionBy("customer_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slotted.groupBy("customer_id", "slot").agg(F.count("*").alias("n"))
+    slots = slots.select("customer_id", "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("customer_id", "slot").orderBy("ts", "payment_id"))
+    page = F.expr(f"(before + place - 1) div {page_rows}").alias("page")
+    placed = slotted.withColumn("place", place).join(slots, ["customer_id", "slot"])
+    return placed.groupBy("customer_id", page).agg(
+        F.count("*").alias("txn_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sort_array(F.collect_list("ts")).alias("timestamps"),
+    )
+
+
 def daily_counts(tx: DataFrame) -> DataFrame:
     """Transactions per customer and calendar day of ``ts``."""
     return tx.groupBy("customer_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"))

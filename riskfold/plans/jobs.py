@@ -82,6 +82,10 @@ def transaction_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return patterns.transaction_timeline(t.metrics, t.transactions)
 
 
+def transaction_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.transaction_pages(_t(spark, source_dir).transactions)
+
+
 def daily_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return _t(spark, source_dir).daily_velocity
 

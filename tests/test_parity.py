@@ -19,6 +19,7 @@ CASES = [
     ("stg_orders", sql.STG_ORDERS, 1),
     ("customer_metrics", sql.CUSTOMER_METRICS, 1),
     ("transaction_timeline", sql.TRANSACTION_TIMELINE, 1),
+    ("transaction_pages", sql.TRANSACTION_PAGES, 2),
     ("daily_velocity", sql.DAILY_VELOCITY, 1),
     ("burst_pattern", sql.BURST_PATTERN, 1),
     ("impossible_travel", sql.IMPOSSIBLE_TRAVEL, 1),

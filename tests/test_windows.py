@@ -91,3 +91,15 @@ def test_amount_spike_and_travel(spark):
     travel = patterns.impossible_travel(tx).collect()
     assert [(r.payment_id, r.prev_payment_id) for r in travel] == [(4, 3)]
     assert abs(travel[0].distance_km - 2223.9) < 1.0 and travel[0].gap_minutes == 60.0
+
+
+def test_pages_hold_every_transaction_in_order(spark):
+    rows = history()
+    df = spark.createDataFrame(rows, "payment_id bigint, customer_id bigint, ts timestamp_ntz, amount double, lat double, lon double")
+    pages = {(r.customer_id, r.page): r for r in patterns.transaction_pages(df, page_rows=7).collect()}
+    for customer in range(4):
+        times = sorted(t for _, c, t, *_ in rows if c == customer)
+        cut = [times[i : i + 7] for i in range(0, len(times), 7)]
+        found = [pages.pop((customer, n)) for n in range(len(cut))]
+        assert [(r.timestamps, r.txn_count, r.first_ts, r.last_ts) for r in found] == [(p, len(p), p[0], p[-1]) for p in cut]
+    assert not pages
