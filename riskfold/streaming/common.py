@@ -4,7 +4,9 @@ A keyed update log is how the streaming jobs keep a table current without a
 transactional table format.  Each micro-batch writes the new versions of the
 rows it changed to its own ``batch_id=<n>`` folder, overwriting that folder
 if the batch is replayed after a restart, so a replay never duplicates.  The
-current table is the newest version of every key.
+current table is the newest version of every key.  Every so many batches the
+earlier ones are merged into one row per key beside the log, so that what a
+reader scans follows the number of keys and not the age of the stream.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.timecols import epoch_micros
 from riskfold.schemas import PAYMENTS, SHOP_USERS
+from riskfold.sources.tables import Versions
+
+# Micro-batches between two merges of a keyed update log.
+MERGE_EVERY = 50
 
 
 def payment_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,6 +54,35 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def write_keyed_batch(df: DataFrame, root: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Writes one micro-batch of a keyed update log, and merges all earlier ones when that is due."""
+    write_batch(df, root, batch_id)
+    if batch_id and batch_id % MERGE_EVERY == 0:
+        # This batch may run again, so it is left out.
+        merged = _merged(root, df.sparkSession)
+        _newest(df.sparkSession, root, keys, batch_id).write.mode("overwrite").parquet(f"{merged.root}/v{batch_id}")
+        merged.finish(batch_id)
+
+
+def _merged(root: str, spark: SparkSession) -> Versions:
+    """Merged logs; version ``n`` holds the batches before ``n``."""
+    return Versions(spark, f"{root.rstrip('/')}_merged")
+
+
+def _newest(spark: SparkSession, root: str, keys: Sequence[str], before: int | None) -> DataFrame | None:
+    log = read_log(spark, root, before)
+    if log is None:
+        return None
+    merged = _merged(root, spark)
+    start = merged.version()
+    # A merge later than asked for holds too much; the log itself is still whole.
+    if start and (before is None or start <= before):
+        log = log.where(F.col("batch_id") >= start).unionByName(spark.read.parquet(f"{merged.root}/v{start}"))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "batch_id")
+
+
 def read_log(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The rows of all micro-batches, or of those ``before`` one that may be written again."""
     try:
@@ -59,12 +94,8 @@ def read_log(spark: SparkSession, root: str, before: int | None = None) -> DataF
 
 def current_rows(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
     """The newest version of every key in a keyed update log, without the batch column."""
-    log = read_log(spark, root, before)
-    if log is None:
-        return None
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = _newest(spark, root, keys, before)
+    return None if newest is None else newest.drop("batch_id")
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.ingest import USER_FIELDS, raw_customer_exprs
-from riskfold.streaming.common import current_rows, run_to_end, write_batch
+from riskfold.streaming.common import current_rows, run_to_end, write_keyed_batch
 
 
 def upsert_customers(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -26,7 +26,7 @@ def upsert_customers(stream: DataFrame, table: str, checkpoint: str) -> None:
         )
         .selectExpr("id AS customer_id", *raw_customer_exprs(), "created_at", "updated_at")
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, table, bid))
+    writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_keyed_batch(df, table, bid, ["customer_id"]))
     run_to_end(writer, checkpoint)
 
 

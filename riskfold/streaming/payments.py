@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import patterns
 from riskfold.schemas import PAYMENTS
-from riskfold.streaming.common import batch_path, current_rows, read_log, run_to_end, write_batch
+from riskfold.streaming.common import batch_path, current_rows, read_log, run_to_end, write_batch, write_keyed_batch
 
 LOG_SCHEMA = T.StructType([*PAYMENTS.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
 # The day under which payments without a payment time are kept.
@@ -76,7 +76,7 @@ def update_daily_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
         touched = captured(new).select("customer_id", "day").distinct()
         known = payment_log(spark, f"{root}/payments").where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
         counts = captured(known).groupBy("customer_id", "day").agg(F.count("*").alias("txn_count"))
-        write_batch(counts.join(touched, ["customer_id", "day"], "left_semi"), f"{root}/counts", batch_id)
+        write_keyed_batch(counts.join(touched, ["customer_id", "day"], "left_semi"), f"{root}/counts", batch_id, ["customer_id", "day"])
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -116,7 +116,7 @@ def raise_velocity_alerts(stream: DataFrame, root: str, checkpoint: str, cfg: Ri
             F.greatest("found_max", "max_in_24h").alias("max_in_24h"),
             (F.col("first_alert_ts").isNull() & F.col("found_ts").isNotNull()).alias("is_new"),
         )
-        write_batch(merged, f"{root}/state", batch_id)
+        write_keyed_batch(merged, f"{root}/state", batch_id, ["customer_id"])
         written = spark.read.parquet(batch_path(f"{root}/state", batch_id))
         write_batch(written.where("is_new").drop("is_new"), f"{root}/emitted", batch_id)
 

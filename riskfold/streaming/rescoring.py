@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import scoring
 from riskfold.schemas import PAYMENTS
-from riskfold.streaming.common import current_rows, read_log, run_to_end, write_batch
+from riskfold.streaming.common import current_rows, read_log, run_to_end, write_keyed_batch
 from riskfold.streaming.payments import captured, land_batch, payment_log
 
 RESCORED_COLUMNS = tuple(c for c in scoring.SCORE_COLUMNS if c != "fraud_score_id")
@@ -30,7 +30,7 @@ def rescore_stream(stream: DataFrame, metrics: DataFrame, root: str, checkpoint:
     spark = stream.sparkSession
     if read_log(spark, f"{root}/scores") is None:
         no_tx = spark.createDataFrame([], PAYMENTS).select(*_TX_COLUMNS)
-        write_batch(_score(metrics, no_tx, cfg), f"{root}/scores", -1)
+        write_keyed_batch(_score(metrics, no_tx, cfg), f"{root}/scores", -1, ["customer_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new, _ = land_batch(batch, f"{root}/payments", batch_id)
@@ -38,7 +38,7 @@ def rescore_stream(stream: DataFrame, metrics: DataFrame, root: str, checkpoint:
         known = payment_log(spark, f"{root}/payments").where(F.col("batch_id") <= batch_id)
         history = captured(known).join(touched, "customer_id", "left_semi").select(*_TX_COLUMNS)
         affected = metrics.join(touched, "customer_id", "left_semi")
-        write_batch(_score(affected, history, cfg), f"{root}/scores", batch_id)
+        write_keyed_batch(_score(affected, history, cfg), f"{root}/scores", batch_id, ["customer_id"])
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 

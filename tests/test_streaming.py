@@ -87,7 +87,8 @@ def _forget_last_commit(checkpoint):
         (payments.raise_velocity_alerts, payments.velocity_alert_table),
     ],
 )
-def test_a_batch_that_runs_again_changes_nothing(spark, job, read):
+def test_a_batch_that_runs_again_changes_nothing(spark, job, read, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_EVERY", 1)
     loc = _run_twice(spark, lambda s, loc: job(s, f"{loc}/out", f"{loc}/ck"))
     before = sorted(map(str, read(spark, f"{loc}/out").collect()))
     for _ in range(2):
@@ -98,6 +99,20 @@ def test_a_batch_that_runs_again_changes_nothing(spark, job, read):
         assert payments.emitted_alerts(spark, f"{loc}/out").count() == 1
 
 
+def test_a_merged_log_reads_like_the_whole_one(spark, monkeypatch):
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
+    root = new_location(spark, "test-log")
+    batches = [[(n % 3, n), (9, n), (n + 10, None)] for n in range(6)]
+    for n, rows in enumerate(batches):
+        common.write_keyed_batch(spark.createDataFrame(rows, "k int, v int"), root, n, ["k"])
+    for before in (None, 1, 3, 4, 5):  # merged up to batch 4, so earlier states come from the log itself
+        newest = {k: v for rows in batches[:before] for k, v in rows}
+        assert {r.k: r.v for r in common.current_rows(spark, root, ["k"], before).collect()} == newest
+    # What the merge holds is no longer read from the log.
+    common.write_batch(spark.createDataFrame([(99, 0)], "k int, v int"), root, 0)
+    assert common.current_rows(spark, root, ["k"]).where("k = 99").isEmpty()
+
+
 def _doc(uid, email, landed):
     return (uid, "Ann", "Lee", email, "555-0100", "1990-01-01", 30, "f", "U", None, None, None, landed)
 
