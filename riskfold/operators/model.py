@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.scoring import FEATURE_COLUMNS
+from riskfold.session import cut_lineage, new_location
 
 HOLDOUT_MODULUS = 5
 
@@ -55,16 +56,22 @@ def train_fraud_model(features: DataFrame, labels: DataFrame, reg: float = 0.05)
     """Fits a regularised logistic regression on the training customers; AUC on the held-out ones.
 
     Fraud chargebacks are rare, so a linear model on standardised, log-scaled
-    features generalises better than a flexible one.
+    features generalises better than a flexible one.  Fitting and evaluation read
+    the rows several times, so these are checkpointed first.
     """
-    data = features.join(labels, "customer_id")
+    data = cut_lineage(features.join(labels, "customer_id"))
     stages = [
         _model_inputs(),
         VectorAssembler(inputCols=[f"m_{c}" for c in FEATURE_COLUMNS], outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0, maxIter=100),
     ]
-    model = Pipeline(stages=stages).fit(data.where(~is_holdout(F.col("customer_id"))))
+    fitted = Pipeline(stages=stages).fit(data.where(~is_holdout(F.col("customer_id"))))
+    # A fitted model keeps its session for the training summary, and no task can be sent a session that has
+    # observed a write.  A loaded model has no summary.
+    path = new_location(data.sparkSession, "fitted")
+    fitted.save(path)
+    model = PipelineModel.load(path)
     held = model.transform(data.where(is_holdout(F.col("customer_id"))))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
     return TrainedModel(model, tuple(FEATURE_COLUMNS), float(auc))
