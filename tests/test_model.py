@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from riskfold.operators import model, scoring
+from riskfold.plans import jobs
 from riskfold.plans.tables import RiskTables
 from riskfold.session import new_location
+from riskfold.sources.tables import write_table
 
 
 def test_classifier_separates_fraud_on_held_out_customers(spark, data_root):
@@ -22,3 +24,11 @@ def test_classifier_separates_fraud_on_held_out_customers(spark, data_root):
     model.save_model(trained, spark, path)
     saved = spark.read.json(f"{path}/features").orderBy("position").collect()
     assert [r.feature for r in saved] == list(scoring.FEATURE_COLUMNS)
+
+
+def test_customers_are_scored_once_for_training(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: written.append(path) or write_table(df, path))
+    probs = jobs.fraud_model_training(spark, f"{data_root}/sf0.001")
+    # The result reads the stored features and no landed table.
+    assert len(written) == 1 and all(written[0].split("/")[-1] in f for f in probs.inputFiles())
