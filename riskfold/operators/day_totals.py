@@ -1,9 +1,9 @@
 """Order totals per customer and day that can be merged, exact distinct counts included.
 
-A distinct count cannot be added up over days.  A bitmap can: each day keeps
-which products a customer bought as bitmaps over the catalogue's ids, and a
-union of bitmaps counts every product once.  A cart belongs to one day, so carts
-add up, and of categories there are few enough to keep their names.  The
+A distinct count cannot be added up over days.  Each day therefore keeps which
+products and categories a customer bought, and merging the days counts each of
+them once.  So a day is never larger than the order lines it stands for.  A cart
+belongs to one day, so carts add up.  The
 Customer 360 table is then a merge of days, and newly landed carts only touch
 the days that they, or their earlier versions, belong to.
 """
@@ -25,15 +25,10 @@ ORDER_DAYS = """
         SELECT customer_id, day, cart_id, count(line_total) AS lines, sum(line_total) AS spent, sum(CAST(quantity AS BIGINT)) AS quantity
         FROM lines GROUP BY customer_id, day, cart_id)
       GROUP BY customer_id, day),
-    categories AS (SELECT customer_id, day, collect_set(product_category) AS categories FROM lines GROUP BY customer_id, day),
-    products AS (
-      SELECT customer_id, day, collect_list(struct(bucket, bits)) AS products
-      FROM (
-        SELECT customer_id, day, bitmap_bucket_number(product_id) AS bucket, bitmap_construct_agg(bitmap_bit_position(product_id)) AS bits
-        FROM lines WHERE product_id IS NOT NULL GROUP BY customer_id, day, bitmap_bucket_number(product_id))
-      GROUP BY customer_id, day)
-    SELECT t.*, c.categories, p.products
-    FROM totals t JOIN categories c USING (customer_id, day) LEFT JOIN products p USING (customer_id, day)"""
+    bought AS (
+      SELECT customer_id, day, collect_set(product_category) AS categories, collect_set(product_id) AS products
+      FROM lines GROUP BY customer_id, day)
+    SELECT t.*, b.categories, b.products FROM totals t JOIN bought b USING (customer_id, day)"""
 
 MERGED = """
     WITH totals AS (
@@ -44,11 +39,8 @@ MERGED = """
       SELECT customer_id, size(collect_set(category)) AS unique_categories
       FROM {days} LATERAL VIEW explode(categories) AS category GROUP BY customer_id),
     products AS (
-      SELECT customer_id, sum(bitmap_count(bits)) AS total_products
-      FROM (
-        SELECT customer_id, part.bucket, bitmap_or_agg(part.bits) AS bits
-        FROM {days} LATERAL VIEW explode(products) AS part GROUP BY customer_id, part.bucket)
-      GROUP BY customer_id)
+      SELECT customer_id, count(DISTINCT product) AS total_products
+      FROM {days} LATERAL VIEW explode(products) AS product GROUP BY customer_id)
     SELECT * FROM totals LEFT JOIN categories USING (customer_id) LEFT JOIN products USING (customer_id)"""
 
 

@@ -127,3 +127,12 @@ def test_days_merge_into_the_same_metrics_and_updates_replace_only_theirs(spark,
     assert rows(metrics_of_days(profiles, read_order_days(orders, path))) == rows(customer_metrics(profiles, orders))
     assert sorted((tmp_path / "days" / "day=2026-03-01").iterdir()) == untouched
     assert "Expand" not in order_days(orders)._jdf.queryExecution().toString()
+
+
+def test_a_day_keeps_each_product_once(spark):
+    lines = [(n, 7, product, "toys") for n, product in enumerate((5, 5, 1 << 40, None))]
+    orders = spark.createDataFrame(lines, "cart_id long, customer_id long, product_id long, product_category string").selectExpr(
+        "*", "CAST(1 AS DECIMAL(10,2)) AS line_total", "1 AS quantity", "TIMESTAMP_NTZ '2026-03-01 10:00:00' AS created_at"
+    )
+    (day,) = order_days(orders).collect()
+    assert (day.carts, day.categories, sorted(day.products)) == (4, ["toys"], [5, 1 << 40])
