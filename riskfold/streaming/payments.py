@@ -25,6 +25,8 @@ from riskfold.streaming.common import batch_path, current_rows, read_log, run_to
 LOG_SCHEMA = T.StructType([*PAYMENTS.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
 # The day under which payments without a payment time are kept.
 NO_DAY = date(1970, 1, 1)
+# Files that a micro-batch writes for a day, at most.
+DAY_FILES = 4
 
 
 def captured(payments: DataFrame) -> DataFrame:
@@ -42,15 +44,18 @@ def payment_log(spark: SparkSession, log: str) -> DataFrame:
 def land_batch(batch: DataFrame, log: str, batch_id: int) -> tuple[DataFrame, list[date]]:
     """Append the payments that no earlier micro-batch brought; returns them and the days they fall on."""
     spark = batch.sparkSession
-    fresh = batch.select(*PAYMENTS.names, F.coalesce(F.to_date("ts"), F.lit(NO_DAY)).alias("day")).dropDuplicates(["payment_id"])
+    landing = batch.select(*PAYMENTS.names, F.coalesce(F.to_date("ts"), F.lit(NO_DAY)).alias("day"))
+    fresh = landing.dropDuplicates(["payment_id"])
     try:
         earlier = payment_log(spark, log).where(F.col("batch_id") < batch_id)
     except AnalysisException:  # nothing landed yet
         earlier = None
     if earlier is not None:
-        touched = [r.day for r in fresh.select("day").distinct().collect()]
+        touched = [r.day for r in landing.select("day").distinct().collect()]
         fresh = fresh.join(earlier.where(F.col("day").isin(touched)).select("payment_id"), "payment_id", "left_anti")
-    fresh.write.mode("overwrite").partitionBy("day").parquet(batch_path(log, batch_id))
+    # Each day goes to few tasks; else every task writes a file for every day, and later batches list and open them all.
+    dealt = fresh.repartition("day", F.pmod(F.xxhash64("payment_id"), F.lit(DAY_FILES)))
+    dealt.write.mode("overwrite").partitionBy("day").parquet(batch_path(log, batch_id))
     landed = payment_log(spark, log).where(F.col("batch_id") == batch_id)
     return landed, [r.day for r in landed.select("day").distinct().collect()]
 

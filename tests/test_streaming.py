@@ -71,6 +71,14 @@ def test_payments_out_of_order_in_several_files_all_land(spark):
     assert sorted(landed) == [100 * i + k for i in range(4) for k in range(6)]
 
 
+def test_a_batch_writes_few_files_for_a_day(spark):
+    loc = new_location(spark, "test-streams")
+    rows = [_payment(i, i, T0 + timedelta(minutes=i), T0 + timedelta(hours=1)) for i in range(200)]
+    payments.land_batch(spark.createDataFrame(rows, PAYMENTS).repartition(8), f"{loc}/table", 0)
+    landed = payments.payments_table(spark, f"{loc}/table")
+    assert landed.count() == 200 and len(landed.inputFiles()) <= payments.DAY_FILES
+
+
 def _forget_last_commit(checkpoint):
     """Leave the checkpoint as a stop between a batch's writes and its commit does."""
     commits = Path(checkpoint.removeprefix("file:")) / "commits"
