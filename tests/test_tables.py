@@ -3,6 +3,7 @@
 import pytest
 
 from riskfold.plans.daily_run import DailyRun, RunFailed
+from riskfold.plans.tables import RiskTables
 from riskfold.session import new_location
 from riskfold.sources.tables import VersionedTable
 
@@ -24,3 +25,8 @@ def test_a_failed_step_raises_after_its_record(spark, data_root, monkeypatch):
     with pytest.raises(RunFailed, match="ingest_customers"):
         run.run_or_raise()
     assert run.recorded()["ingest_customers"]["status"] == "failed"
+
+
+def test_ranking_does_not_build_the_segments_again(spark, data_root):
+    read = RiskTables(spark, f"{data_root}/sf0.001").segmentation.inputFiles()
+    assert read and not any(data_root in f for f in read)
