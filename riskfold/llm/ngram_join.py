@@ -1,6 +1,13 @@
 """Exact Jaccard self-join of documents on word n-grams, by size.
 
-Sets are ordered by how rare their n-grams are.  Two sets that are similar
+Very similar sets differ in few of their n-grams.  If these are dealt by their
+hash into more parts than that, some part is the same in both sets.  Each part is
+a signature, and sets that share one are compared.  Unrelated texts share single
+n-grams by chance, and more of them the larger the corpus, but hardly ever all
+that falls into a part.  So candidate groups do not merge as the corpus grows.
+
+Where less similarity is asked for, parts would hold too few n-grams to say much.
+There sets are ordered by how rare their n-grams are.  Two sets that are similar
 enough must share k of their rarest ones, if each set's prefix is k longer than
 the number of n-grams it can do without.
 
@@ -40,6 +47,12 @@ SCAN_COST = 4.0
 FREQUENT_WORDS = 1 << 19
 FREQUENT_IN_SLICE = 2
 BLOCK_NGRAMS = 2_000_000
+# From this similarity on, parts of sets are the signatures: they hold seven n-grams or more on average.
+PARTS_FROM = 90
+# Sets in one class are dealt into the same number of parts; their sizes differ by this factor at most, or as similar sets do.
+CLASS_WIDTH = 1.25
+# One part more for each so many differences, so that sets with few empty parts need not list them.
+SPARE_PARTS = 16
 # Bands of sizes are this much wider than similar sets can differ, for rounding.
 BAND_WIDTH = 1.001
 
@@ -77,6 +90,50 @@ def signatures(ngrams: np.ndarray, weights: np.ndarray, percent: int) -> np.ndar
     return np.concatenate(found)
 
 
+@lru_cache
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The largest size in each class, the most n-grams in which similar sets differ if the smaller is in it, and the spare parts."""
+    largest = [1]
+    while largest[-1] < 1 << 40:
+        n = largest[-1]
+        largest.append(max(n + 1, n * 100 // percent, int(n * CLASS_WIDTH)))
+    sizes = np.array(largest)
+    differ = sizes * (100 - percent) // percent
+    return sizes, differ, -(-differ // SPARE_PARTS)
+
+
+def part_signatures(ngrams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """What each set shares at least one of with every set similar to it, and the bounds of the sets.
+
+    ``ngrams`` are the distinct n-grams of all sets, one set after another.  An
+    empty part says little, so it is listed only by sets with more empty parts
+    than there are spare ones: others have a full part in common.
+    """
+    largest, differ, spare = size_classes(percent)
+    sizes = np.diff(bounds)
+    own = np.searchsorted(largest, sizes)
+    below = np.maximum(own - 1, 0)
+    again = np.flatnonzero((own > 0) & (sizes * percent <= largest[below] * 100))
+    # Every set is dealt once for its own class, and some once more for the class below.
+    dealt = np.concatenate([np.flatnonzero(sizes), again])
+    classes = np.concatenate([own[sizes > 0], below[again]])
+    order = np.argsort(dealt, kind="stable")
+    dealt, classes = dealt[order], classes[order]
+    parts = differ[classes] + 1 + spare[classes]
+    starts = np.cumsum(parts) - parts
+    each = np.repeat(np.arange(len(dealt)), sizes[dealt])
+    mixed = mix(ngrams[_gather(bounds[dealt], sizes[dealt])])
+    slot = starts[each] + (mixed % parts[each].astype(np.uint64)).astype(np.int64)
+    content = np.zeros(int(parts.sum()), np.uint64)
+    np.add.at(content, slot, mix(mixed))
+    of = np.repeat(np.arange(len(dealt)), parts)
+    empty = np.bincount(slot, minlength=len(content)) == 0
+    listed = ~empty | (np.bincount(of[empty], minlength=len(dealt)) > spare[classes])[of]
+    place = (np.arange(len(content)) - starts[of]).astype(np.uint64) * np.uint64(1 << 8) + classes[of].astype(np.uint64)
+    counts = np.bincount(dealt[of[listed]], minlength=len(sizes))
+    return mix(content + mix(place))[listed], np.concatenate([[0], np.cumsum(counts)])
+
+
 def _ngram_sets(texts: pa.Array, size: int, known: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct n-grams of each text, and the count of the rarest word in each."""
     bounds, codes, vocabulary = split_words(pc.ascii_lower(texts))
@@ -124,19 +181,19 @@ def frequent_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(size: int, percent: int, frequent) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
+        none = np.empty(0, np.uint64)
+        known, counts = frequent.value if frequent else (none, none)
         for batch in text_slices(batches, "text", 4 << 20):
-            sizes, sets, found = [], [], []
-            for ngrams, weights in _ngram_sets(batch.column("text"), size, known, counts):
-                sizes.append(len(ngrams))
-                sets.append(hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest())
-                found.append(signatures(ngrams, weights, percent) if len(ngrams) else ngrams)
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = pa.array(np.concatenate(found).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                ["id", "n", "set", "signatures"],
-            )
+            sets, weights = zip(*_ngram_sets(batch.column("text"), size, known, counts), strict=True)
+            sizes = [len(ngrams) for ngrams in sets]
+            digests = [hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() for ngrams in sets]
+            if frequent:
+                found = [signatures(s, w, percent) if len(s) else s for s, w in zip(sets, weights, strict=True)]
+                flat, ends = np.concatenate(found), np.cumsum([0, *map(len, found)])
+            else:
+                flat, ends = part_signatures(np.concatenate(sets), np.cumsum([0, *sizes]), percent)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["id", "n", "set", "signatures"])
 
     return describe
 
@@ -203,7 +260,7 @@ def similar_documents(docs: DataFrame, id_column: str, text_column: str, size: i
     each other.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(rows))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(rows)) if percent < PARTS_FROM else None
     described = stored(rows.mapInArrow(_describe(size, percent, frequent), "id long, n long, set binary, signatures array<long>"))
     full = described.where("n > 0")
     first = full.groupBy("set").agg(F.min("id").alias("id"))
