@@ -18,6 +18,13 @@ the number of n-grams it can do without.
 
 The boundary is the size at which writing the pairs costs more than scanning the
 lists.  Sets near it take part in both, so that no pair across it is missed.
+
+Rare n-grams are also shared by chance, by more texts the larger the corpus.  So
+the sets in a list are compared by sketches first: a bit for each bin of n-grams
+that tells whether their number is odd.  Two sets differ in at least as many
+n-grams as their sketches in bits, so only pairs that can't be similar are left
+out, and candidate groups do not merge by chance here either.
+
 Equal sets are merged first.  What meets in a list forms a candidate group, and
 exact overlaps are then counted inside each group, in blocks of bounded size.
 """
@@ -47,6 +54,8 @@ SCAN_COST = 4.0
 FREQUENT_WORDS = 1 << 19
 FREQUENT_IN_SLICE = 2
 BLOCK_NGRAMS = 2_000_000
+# Bytes in the smallest sketch.
+LEAST_SKETCH = 8
 # From this similarity on, parts of sets are the signatures: they hold seven n-grams or more on average.
 PARTS_FROM = 90
 # Sets in one class are dealt into the same number of parts; their sizes differ by this factor at most, or as similar sets do.
@@ -134,6 +143,32 @@ def part_signatures(ngrams: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     return mix(content + mix(place))[listed], np.concatenate([[0], np.cumsum(counts)])
 
 
+def sketch(ngrams: np.ndarray) -> bytes:
+    """One bit for each bin of n-grams, set if their number is odd; there are as many bins as n-grams, or up to twice as many."""
+    bins = max(8 * LEAST_SKETCH, 1 << (len(ngrams) - 1).bit_length())
+    odd = np.bincount((ngrams % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets connected by a similarity that their sketches allow."""
+    widths, links = np.fromiter(map(len, sketches), np.int64, len(sketches)), []
+    for width in np.unique(widths).tolist():
+        # Wider sketches are folded to this width, unless their sets are too large to be similar.
+        inside = np.flatnonzero((widths >= width) & (widths * percent < 200 * width))
+        folded = [np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8), axis=0) for i in inside.tolist()]
+        bits, n, left, todo = np.stack(folded), sizes[inside], np.arange(len(inside)), []
+        while len(left):
+            if not todo:
+                todo, left = [left[0]], left[1:]
+            a = todo.pop()
+            differ = np.bitwise_count(bits[left] ^ bits[a]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (n[left] + n[a])
+            links += [(inside[a], inside[b]) for b in left[near]]
+            todo, left = [*todo, *left[near]], left[~near]
+    return links
+
+
 def _ngram_sets(texts: pa.Array, size: int, known: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct n-grams of each text, and the count of the rarest word in each."""
     bounds, codes, vocabulary = split_words(pc.ascii_lower(texts))
@@ -193,7 +228,9 @@ def _describe(size: int, percent: int, frequent) -> Callable:
             else:
                 flat, ends = part_signatures(np.concatenate(sets), np.cumsum([0, *sizes]), percent)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["id", "n", "set", "signatures"])
+            sketches = pa.array([sketch(ngrams) if frequent and len(ngrams) else None for ngrams in sets], pa.binary())
+            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set", "signatures", "sketch"])
 
     return describe
 
@@ -239,6 +276,29 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _compare_sketches(percent: int) -> Callable:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("sets")
+            bounds, (ids, sizes, sketches) = lists.offsets.to_numpy(), lists.values.flatten()
+            ids, sizes, sketches, links = ids.to_numpy(), sizes.to_numpy(), sketches.to_pylist(), []
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                links += [(start + a, start + b) for a, b in possible_links(sizes[start:end], sketches[start:end], percent)]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_pydict({"id": ids[a], "other": ids[b]})
+
+    return compare
+
+
+def _meeting_by_sketch(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, other) that connect whatever may be similar in the lists (signature, id)."""
+    # Similar sets share many lists, and those with the same members are compared once.
+    members = lists.groupBy("signature").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    members = members.select(F.xxhash64("ids").alias("list"), "ids").distinct().select("list", F.explode("ids").alias("id"))
+    sketched = members.join(sets.select("id", "n", "sketch"), "id").groupBy("list").agg(F.collect_list(F.struct("id", "n", "sketch")).alias("sets"))
+    return sketched.select("sets").mapInArrow(_compare_sketches(percent), "id long, other long")
+
+
 def _linker(size: int, percent: int) -> Callable:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids, none = rows["id"].to_numpy(), np.empty(0, np.uint64)
@@ -261,16 +321,22 @@ def similar_documents(docs: DataFrame, id_column: str, text_column: str, size: i
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(rows)) if percent < PARTS_FROM else None
-    described = stored(rows.mapInArrow(_describe(size, percent, frequent), "id long, n long, set binary, signatures array<long>"))
+    described = stored(rows.mapInArrow(_describe(size, percent, frequent), "id long, n long, set binary, signatures array<long>, sketch binary"))
     full = described.where("n > 0")
     first = full.groupBy("set").agg(F.min("id").alias("id"))
-    distinct = full.join(first, ["set", "id"]).select("id", "n", "signatures")
+    distinct = full.join(first, ["set", "id"]).select("id", "n", "signatures", "sketch")
 
     # In order of size, neighbours in a list are linked unless their sizes alone rule similarity out.  Whatever lies
     # between two similar sets is close enough in size to both, so the links still lead from one to the other.
     by_size = Window.partitionBy("signature").orderBy("n", "id")
     lists = distinct.select("id", "n", F.explode("signatures").alias("signature")).withColumn("before", F.lag(F.struct("id", "n")).over(by_size))
-    meeting = lists.where(F.col("before.n") * 100 >= F.col("n") * percent).select("id", F.col("before.id").alias("other"))
+    follows = F.col("before.n") * 100 >= F.col("n") * percent
+    if frequent:
+        lists = lists.withColumn("after", F.lead("n").over(by_size))
+        leads = F.col("n") * 100 >= F.col("after") * percent
+        meeting = _meeting_by_sketch(lists.where(follows | leads).select("signature", "id"), distinct, percent)
+    else:
+        meeting = lists.where(follows).select("id", F.col("before.id").alias("other"))
     candidates = connected_components(meeting).withColumnRenamed("component", "candidates")
     member = candidates.join(distinct.select("id", "n"), "id")
     # Similar sets have similar sizes, so a large group is divided by size: each set meets those of its own and the next band.
