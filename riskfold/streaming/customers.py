@@ -1,33 +1,32 @@
 """The raw customer table maintained from a stream of landed user documents.
 
-A streaming aggregate keeps, per user id, the document with the greatest
-landing time and the first and last landing times, so a document that
-arrives late never replaces a newer one.  Each micro-batch upserts the
-changed ids into a keyed update log; the table is its newest row per id.
+Each micro-batch merges its documents with the stored rows of the same ids, so a
+document that arrives late never replaces a newer one, and upserts the result into
+a keyed update log; the table is its newest row per id.  What is known of a customer
+lives in that log alone, not in state that a task must hold in memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskfold.operators.ingest import USER_FIELDS, raw_customer_exprs
+from riskfold.operators.ingest import load_raw_customers, merge_customers
 from riskfold.streaming.common import current_rows, run_to_end, write_keyed_batch
 
 
 def upsert_customers(stream: DataFrame, table: str, checkpoint: str) -> None:
-    latest = (
-        stream.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            *[F.max_by(c, "extracted_at").alias(c) for c in USER_FIELDS],
-            F.min("extracted_at").alias("created_at"),
-            F.max("extracted_at").alias("updated_at"),
-        )
-        .selectExpr("id AS customer_id", *raw_customer_exprs(), "created_at", "updated_at")
-    )
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_keyed_batch(df, table, bid, ["customer_id"]))
-    run_to_end(writer, checkpoint)
+    spark = stream.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        known = current_rows(spark, table, ["customer_id"], before=batch_id)
+        if known is None:
+            changed = load_raw_customers(batch)
+        else:
+            touched = batch.selectExpr("id AS customer_id").distinct()
+            changed = merge_customers(known.join(touched, "customer_id", "left_semi"), batch)
+        write_keyed_batch(changed, table, batch_id, ["customer_id"])
+
+    run_to_end(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def customer_table(spark: SparkSession, table: str) -> DataFrame:

@@ -134,3 +134,16 @@ def test_customer_upsert_keeps_the_newest_document(spark):
         customers.upsert_customers(common.user_document_stream(spark, f"{loc}/landing/slice_*", 1), f"{loc}/table", f"{loc}/ck")
     got = {r.customer_id: (r.email, r.created_at, r.updated_at) for r in customers.customer_table(spark, f"{loc}/table").collect()}
     assert got == {1: ("new@x.test", T0, T0 + timedelta(days=2)), 2: ("b@x.test", T0, T0)}
+
+
+def test_customers_are_known_from_their_table_alone(spark):
+    loc = new_location(spark, "test-streams")
+    landed = [_doc(1, "a@x.test", T0 + timedelta(days=1))], [_doc(1, "b@x.test", T0 + timedelta(days=2)), _doc(2, "c@x.test", T0)]
+    for i, rows in enumerate(landed):
+        spark.createDataFrame(rows, SHOP_USERS).coalesce(1).write.parquet(f"{loc}/landing/slice_{i:03d}")
+        customers.upsert_customers(common.user_document_stream(spark, f"{loc}/landing/slice_*", 1), f"{loc}/table", f"{loc}/ck")
+    before = sorted(map(str, customers.customer_table(spark, f"{loc}/table").collect()))
+    _forget_last_commit(f"{loc}/ck")
+    customers.upsert_customers(common.user_document_stream(spark, f"{loc}/landing/slice_*", 1), f"{loc}/table", f"{loc}/ck")
+    assert len(before) == 2 and sorted(map(str, customers.customer_table(spark, f"{loc}/table").collect())) == before
+    assert not (Path(f"{loc}/ck".removeprefix("file:")) / "state").exists()
