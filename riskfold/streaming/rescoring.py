@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.config import DEFAULT, RiskConfig
 from riskfold.operators import scoring
 from riskfold.schemas import PAYMENTS
+from riskfold.sources.tables import read_table
 from riskfold.streaming.common import current_rows, read_log, run_to_end, write_keyed_batch
 from riskfold.streaming.payments import captured, land_batch, payment_log
 
@@ -36,7 +37,11 @@ def rescore_stream(stream: DataFrame, metrics: DataFrame, root: str, checkpoint:
         new, _ = land_batch(batch, f"{root}/payments", batch_id)
         touched = captured(new).select("customer_id").distinct()
         known = payment_log(spark, f"{root}/payments").where(F.col("batch_id") <= batch_id)
-        history = captured(known).join(touched, "customer_id", "left_semi").select(*_TX_COLUMNS)
+        # Every detector reads the history, so it is gathered once; the next micro-batch replaces it.
+        gathered = f"{root}/touched_history"
+        theirs = captured(known).join(touched, "customer_id", "left_semi").select(*_TX_COLUMNS)
+        theirs.write.mode("overwrite").parquet(gathered)
+        history = read_table(spark, gathered)
         affected = metrics.join(touched, "customer_id", "left_semi")
         write_keyed_batch(_score(affected, history, cfg), f"{root}/scores", batch_id, ["customer_id"])
 

@@ -5,10 +5,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskfold.schemas import PAYMENTS, SHOP_USERS
 from riskfold.session import new_location
-from riskfold.streaming import common, customers, payments
+from riskfold.streaming import common, customers, payments, rescoring
 
 T0 = datetime(2026, 3, 1, 10, 0)
 
@@ -147,3 +148,17 @@ def test_customers_are_known_from_their_table_alone(spark):
     customers.upsert_customers(common.user_document_stream(spark, f"{loc}/landing/slice_*", 1), f"{loc}/table", f"{loc}/ck")
     assert len(before) == 2 and sorted(map(str, customers.customer_table(spark, f"{loc}/table").collect())) == before
     assert not (Path(f"{loc}/ck".removeprefix("file:")) / "state").exists()
+
+
+def test_rescoring_gathers_a_history_once(spark, monkeypatch):
+    seen = []
+
+    def score(metrics, tx, cfg):
+        seen.append((tx._jdf.queryExecution().optimizedPlan().toString(), sorted(r.payment_id for r in tx.collect())))
+        return metrics.select("customer_id", *[F.lit(0).alias(c) for c in rescoring.RESCORED_COLUMNS if c != "customer_id"])
+
+    monkeypatch.setattr(rescoring, "_score", score)
+    metrics = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    _run_twice(spark, lambda s, loc: rescoring.rescore_stream(s, metrics, f"{loc}/out", f"{loc}/ck"))
+    assert [ids for _, ids in seen] == [[], [1, 2, 3, 4], [1, 2, 3, 4, 5, 7], [1, 2, 3, 4, 5, 6]]
+    assert not any("Join" in plan for plan, _ in seen)
