@@ -1,5 +1,7 @@
 """Versioned tables and the outcome that schedulers see."""
 
+import re
+
 import pytest
 
 from riskfold.plans.daily_run import DailyRun, RunFailed
@@ -30,3 +32,15 @@ def test_a_failed_step_raises_after_its_record(spark, data_root, monkeypatch):
 def test_ranking_does_not_build_the_segments_again(spark, data_root):
     read = RiskTables(spark, f"{data_root}/sf0.001").segmentation.inputFiles()
     assert read and not any(data_root in f for f in read)
+
+
+def test_buyers_are_looked_up_without_the_product_lists(spark, data_root, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        RiskTables(spark, f"{data_root}/sf0.001").raw_orders.explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    by_buyer = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(user_id", capsys.readouterr().out)
+    assert by_buyer and not any("products" in columns for columns in by_buyer)
