@@ -7,7 +7,7 @@ import pytest
 from riskfold.plans.daily_run import DailyRun, RunFailed
 from riskfold.plans.tables import RiskTables
 from riskfold.session import new_location
-from riskfold.sources.tables import VersionedTable
+from riskfold.sources.tables import VersionedTable, write_table
 
 
 def test_an_unfinished_version_is_ignored_and_replaced(spark):
@@ -44,3 +44,9 @@ def test_buyers_are_looked_up_without_the_product_lists(spark, data_root, capsys
         spark.conf.set(threshold, before)
     by_buyer = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(user_id", capsys.readouterr().out)
     assert by_buyer and not any("products" in columns for columns in by_buyer)
+
+
+def test_stored_tables_are_compressed_well(spark):
+    path = new_location(spark, "test-tables")
+    assert write_table(spark.range(5), path) == {"rows": 5}
+    assert all(".zstd." in name for name in spark.read.parquet(path).inputFiles())
